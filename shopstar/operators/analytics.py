@@ -236,7 +236,7 @@ def _spend_with_quartile(joined: DataFrame, buckets: int) -> DataFrame:
     customer_id ascending, computed from distributed positions."""
     positioned = ordering.with_position(
         joined,
-        [F.col("total_spent").desc_nulls_first(), F.col("customer_id").asc_nulls_last()],
+        [ordering.desc("total_spent", nulls_first=True), ordering.asc("customer_id", nulls_first=False)],
         "__position",
         total_name="__count",
     )
@@ -298,7 +298,7 @@ def order_gaps(src_orders: DataFrame, days: int = 90) -> DataFrame:
     rows = ordering.with_tiebreak(src_orders.select("customer_id", "order_date"))
     with_prev = ordering.with_neighbour(
         rows,
-        [F.col("order_date").asc_nulls_last(), F.col("__tiebreak").asc()],
+        [ordering.asc("order_date", nulls_first=False), ordering.asc("__tiebreak")],
         ["order_date"],
         "__prev",
         direction="previous",
@@ -318,7 +318,11 @@ def payment_trend(src_payments: DataFrame) -> DataFrame:
     rows = ordering.with_tiebreak(src_payments)
     with_next = ordering.with_neighbour(
         rows,
-        [F.col("payment_date").asc_nulls_last(), F.col("payment_id").asc_nulls_last(), F.col("__tiebreak").asc()],
+        [
+            ordering.asc("payment_date", nulls_first=False),
+            ordering.asc("payment_id", nulls_first=False),
+            ordering.asc("__tiebreak"),
+        ],
         ["payment_date", "amount"],
         "__next",
         direction="next",
