@@ -14,11 +14,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstar.operators import analytics, cleaning, quality, warehouse
-from shopstar.plans import etl
+from shopstar import schemas
+from shopstar.operators import analytics, cleaning, feeds, quality, warehouse
+from shopstar.plans import etl, load
 from shopstar.session import work_root
 from shopstar.sources.store import STAGING, WAREHOUSE, TableStore
-from shopstar.sources.tables import Sources, read_sources
+from shopstar.sources.tables import Sources, read_feed_lines, read_sources
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
@@ -124,6 +125,55 @@ def length_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.length_violations(_src(spark, root))
 
 
+# ------------------------------------------------------------- CSV feeds
+
+
+def load_order_ids(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.load_order_ids(read_feed_lines(spark, root))
+
+
+def feed_header_errors(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.header_errors(read_feed_lines(spark, root))
+
+
+def feed_type_violations(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.type_violations(read_feed_lines(spark, root))
+
+
+def feed_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.load_summary(read_feed_lines(spark, root))
+
+
+def _load_feed(spark: SparkSession, root: str, name: str, strict: bool) -> DataFrame:
+    store = TableStore(spark, work_root(spark) + "/load")
+    return load.load_one_feed(store, read_feed_lines(spark, root), schemas.BY_NAME[name], strict)
+
+
+# The feed jobs load leniently by default: rejected lines are quarantined and
+# the accepted rows written. ``strict=True`` fails the load on any rejection.
+
+
+def load_customer_feed(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    return _load_feed(spark, root, "customers", strict)
+
+
+def load_product_feed(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    return _load_feed(spark, root, "products", strict)
+
+
+def load_order_feed(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    return _load_feed(spark, root, "orders", strict)
+
+
+def load_payment_feed(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    return _load_feed(spark, root, "payments", strict)
+
+
+def create_and_load(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    store = TableStore(spark, work_root(spark) + "/load")
+    return load.create_and_load(store, read_feed_lines(spark, root), strict)
+
+
 # ---------------------------------------------------------- cleaning, model
 
 

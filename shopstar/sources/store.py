@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shopstar.session import new_run_id
 
@@ -54,6 +55,15 @@ class TableStore:
         self.register(layer, name, path)
         return self.spark.read.parquet(path)
 
+    def create_table(self, layer: str, name: str, schema: StructType) -> None:
+        """Declare an empty typed table unless the catalog already has it."""
+        if self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}"):
+            return
+        self.create_namespaces((layer,))
+        path = f"{self.root.rstrip('/')}/{layer}/{name}/empty"
+        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        self.spark.catalog.createTable(f"{self.namespace(layer)}.{name}", path=path, source="parquet")
+
     def register(self, layer: str, name: str, path: str) -> None:
         table = f"`{self.namespace(layer)}`.`{name}`"
         self.create_namespaces((layer,))
