@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstar import schemas
 from shopstar.operators import analytics, cleaning, feeds, quality, warehouse
 from shopstar.plans import etl, load
-from shopstar.session import work_root
+from shopstar.session import new_run_id, work_root
 from shopstar.sources.store import STAGING, WAREHOUSE, TableStore
-from shopstar.sources.tables import Sources, read_feed_lines, read_sources
+from shopstar.sources.tables import Sources, read_feed_lines, read_sources, table_path
+from shopstar.streaming import orders as order_streams
+from shopstar.streaming import payments as payment_streams
+from shopstar.streaming.ingest import FeedIngest
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
@@ -319,3 +322,41 @@ def status_share(spark: SparkSession, root: str) -> DataFrame:
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return _store(spark).write(analytics.customer_360(w.customers, w.fact), WAREHOUSE, "customer_profile")
+
+
+# ---------------------------------------------------------------- streams
+# Each stream job reads its source table as a file stream, processes all that
+# has landed and returns what its sink holds. Its checkpoint and sink live in
+# a folder of their own under the working root.
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return f"{work_root(spark)}/streams/{name}/run={new_run_id()}"
+
+
+def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    ingest = FeedIngest(spark, _stream_root(spark, "feed_ingest")).create()
+    ingest.run(table_path(root, "feed_lines"))
+    return ingest.verdicts()
+
+
+def stream_payment_checks(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    source = table_path(root, schemas.PAYMENTS.source)
+    out = _stream_root(spark, "payment_checks")
+    return payment_streams.run_payment_checks(spark, source, out, quality.resolve_as_of(spark, as_of))
+
+
+def stream_dedup_payments(spark: SparkSession, root: str) -> DataFrame:
+    source = table_path(root, schemas.PAYMENTS.source)
+    return payment_streams.run_dedup_payments(spark, source, _stream_root(spark, "dedup_payments"))
+
+
+def stream_method_totals(spark: SparkSession, root: str) -> DataFrame:
+    source = table_path(root, schemas.PAYMENTS.source)
+    return payment_streams.run_method_totals(spark, source, _stream_root(spark, "method_totals"))
+
+
+def stream_monthly_orders(spark: SparkSession, root: str) -> DataFrame:
+    dims = warehouse.dim_products(cleaning.clean_products(_src(spark, root).products))
+    source = table_path(root, schemas.ORDERS.source)
+    return order_streams.run_monthly_orders(spark, source, dims, _stream_root(spark, "monthly_orders"))
