@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstar import schemas
-from shopstar.operators import analytics, cleaning, feeds, quality, warehouse
+from shopstar.operators import analytics, cleaning, feeds, quality, sketches, warehouse
 from shopstar.plans import etl, load
 from shopstar.session import new_run_id, work_root
 from shopstar.sources.store import STAGING, WAREHOUSE, TableStore
@@ -304,6 +304,12 @@ def approx_city_distribution(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_city_distribution(w.customers, w.fact)
 
 
+def approx_top_titles(spark: SparkSession, root: str, n: int = 10, error: float = 0.005) -> DataFrame:
+    w = _wh(spark, root)
+    weighted = w.fact.select("product_id", "quantity").join(w.products.select("product_id", "title"), "product_id")
+    return sketches.approx_top_titles(weighted, n, error)
+
+
 def spend_segments(spark: SparkSession, root: str, buckets: int = 4) -> DataFrame:
     w = _wh(spark, root)
     return analytics.spend_segments(w.customers, w.fact, buckets)
