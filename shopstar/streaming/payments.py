@@ -1,13 +1,17 @@
 """Streaming payment jobs: quality checks with routing, de-duplication and
 running totals per method.
 
-* :func:`check_payments` flags each arriving payment (missing fields,
-  non-positive amount, dated after the as-of day, re-sent copy). The first
-  three flags are column expressions; ``is_repeat`` needs memory of what
-  arrived before, kept in the state store per distinct row by
-  ``applyInPandasWithState``. The function gets a group's rows as an
-  iterator of Arrow batches, so a group of copies holding a large share of
-  the stream is streamed through, never gathered at once.
+* :class:`PaymentChecks` flags each arriving payment (missing fields,
+  non-positive amount, dated after the as-of day, re-sent copy) and routes
+  good rows and bad rows to two sinks. The first three flags are column
+  expressions. ``is_repeat`` marks all but one of the identical rows that
+  ever arrived, and is worked out per micro-batch in the JVM: every row
+  carries a stable id (its file and row index), one aggregate per distinct
+  value picks the smallest id as the batch's first copy, and a replay-safe
+  log of the values seen in earlier batches says whether that first copy had
+  arrived before. The aggregate combines map-side, so a value with millions
+  of copies reaches the shuffle as one row per task, and the join back to the
+  rows meets each value once on the build side.
 * :func:`dedup_payments` is Spark's own streaming ``dropDuplicates`` on
   ``payment_id``: the state store remembers every id seen, so a copy is
   dropped however late it arrives, and the file sink's commit log makes the
@@ -20,69 +24,76 @@ running totals per method.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopstar import schemas
 from shopstar.operators import cleaning
-from shopstar.streaming.sinks import BatchLog, read_sink, read_stream, run_to_sink, run_update_log
+from shopstar.streaming.sinks import BatchLog, read_sink, read_stream, run_available, run_to_sink, run_update_log
 
 PAYMENT_COLUMNS = ["payment_id", "order_id", "payment_date", "amount", "method"]
 FLAGS = ["has_null", "non_positive", "future_dated", "is_repeat"]
+ROW_ID = ["__file", "__row"]
 
 CHECKED_SCHEMA = T.StructType(
     [*schemas.PAYMENTS.schema.fields, *[T.StructField(f, T.BooleanType()) for f in FLAGS]]
 )
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
+_LOGGED_SCHEMA = T.StructType(
+    [*CHECKED_SCHEMA.fields, T.StructField("__file", T.StringType()), T.StructField("__row", T.LongType())]
+)
+
+
+def with_row_id(stream: DataFrame) -> DataFrame:
+    """The payment columns with a stable id per input row: its file and its
+    index within the file, the same on every recomputation and replay."""
+    return stream.select(
+        *PAYMENT_COLUMNS,
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.row_index").alias("__row"),
+    )
 
 
 def payment_flags(payments: DataFrame, as_of: dt.date) -> DataFrame:
-    """The three flags that need no memory of earlier rows."""
-    has_null = F.col("order_id").isNull() | F.col("payment_date").isNull() | F.col("amount").isNull() | F.col(
-        "method"
-    ).isNull()
+    """The three flags that need no memory of earlier rows (other columns kept)."""
+    has_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in PAYMENT_COLUMNS[1:]])
     return payments.select(
-        *PAYMENT_COLUMNS,
+        "*",
         has_null.alias("has_null"),
         F.coalesce(F.col("amount") <= 0, F.lit(False)).alias("non_positive"),
         F.coalesce(F.col("payment_date") > F.lit(as_of), F.lit(False)).alias("future_dated"),
     )
 
 
-def _repeat_marker():
-    """The per-group function for ``applyInPandasWithState``. It is built in
-    a factory so that it ships to the Python workers by value and needs no
-    import of this package there."""
-
-    def mark_repeats(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # All rows of one distinct payment row: the first ever seen is not a
-        # repeat, every later one is.
-        seen = state.exists
-        for pdf in chunks:
-            repeat = np.ones(len(pdf), dtype=bool)
-            if not seen and len(pdf):
-                repeat[0] = False
-                seen = True
-            yield pdf.assign(is_repeat=repeat)
-        if seen and not state.exists:
-            state.update((True,))
-
-    return mark_repeats
-
-
-def check_payments(payments: DataFrame, as_of: dt.date) -> DataFrame:
-    """Each payment with its four flags. Works on a stream or a table; on a
-    table it equals the result of streaming the table."""
-    flagged = payment_flags(payments, as_of)
-    return flagged.groupBy(*PAYMENT_COLUMNS).applyInPandasWithState(
-        _repeat_marker(), CHECKED_SCHEMA, _SEEN, "append", GroupStateTimeout.NoTimeout
+def _same_value(left: DataFrame, right: DataFrame, prefix: str):
+    """Null-safe equality of all payment columns, ``right``'s prefixed."""
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[prefix + c]) for c in PAYMENT_COLUMNS])
+
+
+def mark_repeats(flagged: DataFrame, seen_before: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``is_repeat`` to one batch of flagged rows with ids, given the
+    distinct values of earlier batches. Returns the marked rows and the values
+    first seen in this batch."""
+    firsts = flagged.groupBy(*PAYMENT_COLUMNS).agg(F.min(F.struct(*ROW_ID)).alias("__first"))
+    seen = seen_before.select(*[F.col(c).alias("__s_" + c) for c in PAYMENT_COLUMNS]).withColumn("__seen", F.lit(True))
+    firsts = firsts.join(seen, _same_value(firsts, seen, "__s_"), "left").select(
+        *[F.col(c).alias("__k_" + c) for c in PAYMENT_COLUMNS],
+        "__first",
+        F.coalesce(F.col("__seen"), F.lit(False)).alias("__seen"),
     )
+    marked = flagged.join(firsts, _same_value(flagged, firsts, "__k_"), "inner").select(
+        *PAYMENT_COLUMNS,
+        "has_null",
+        "non_positive",
+        "future_dated",
+        (F.col("__seen") | (F.struct(*ROW_ID) != F.col("__first"))).alias("is_repeat"),
+        *ROW_ID,
+    )
+    new_values = firsts.filter(~F.col("__seen")).select(*[F.col("__k_" + c).alias(c) for c in PAYMENT_COLUMNS])
+    return marked, new_values
 
 
 def is_bad() -> F.Column:
@@ -116,15 +127,45 @@ def method_totals(payments: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ runnable streams
 
 
+@dataclass
+class PaymentChecks:
+    """Checks payment micro-batches into a good sink and a quarantine sink
+    under ``out``. Both sinks and the log of seen values are
+    :class:`BatchLog` tables, so a replayed batch is read once."""
+
+    spark: SparkSession
+    out: str
+    as_of: dt.date
+
+    def __post_init__(self) -> None:
+        base = self.out.rstrip("/")
+        self.good = BatchLog(self.spark, f"{base}/good", _LOGGED_SCHEMA).create()
+        self.quarantine = BatchLog(self.spark, f"{base}/quarantine", _LOGGED_SCHEMA).create()
+        self.seen = BatchLog(self.spark, f"{base}/seen", schemas.PAYMENTS.schema).create()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        flagged = payment_flags(batch, self.as_of)
+        seen_before = self.seen.read(before=batch_id).drop("batch_id")
+        marked, new_values = mark_repeats(flagged, seen_before)
+        marked = marked.persist()
+        self.good.append(marked.filter(~is_bad()), batch_id)
+        self.quarantine.append(marked.filter(is_bad()), batch_id)
+        marked.unpersist()
+        self.seen.append(new_values, batch_id)
+
+    def checked(self) -> DataFrame:
+        """Every checked row so far, good and bad."""
+        rows = self.good.read().unionByName(self.quarantine.read())
+        return rows.select(*[f.name for f in CHECKED_SCHEMA.fields])
+
+
 def run_payment_checks(spark: SparkSession, source: str, out: str, as_of: dt.date) -> DataFrame:
     """Check payments landed at ``source``: good rows to ``out/good``, bad
     rows to ``out/quarantine``. Returns all checked rows so far."""
-    checked = check_payments(read_stream(spark, source, schemas.PAYMENTS.schema), as_of)
-    base = out.rstrip("/")
-    run_to_sink(checked.filter(~is_bad()), f"{base}/good", f"{base}/_checkpoints/good")
-    run_to_sink(checked.filter(is_bad()), f"{base}/quarantine", f"{base}/_checkpoints/quarantine")
-    good = read_sink(spark, f"{base}/good", CHECKED_SCHEMA)
-    return good.unionByName(read_sink(spark, f"{base}/quarantine", CHECKED_SCHEMA))
+    checks = PaymentChecks(spark, out, as_of)
+    stream = with_row_id(read_stream(spark, source, schemas.PAYMENTS.schema))
+    run_available(stream.writeStream.foreachBatch(checks.process), f"{out.rstrip('/')}/_checkpoint")
+    return checks.checked()
 
 
 def run_dedup_payments(spark: SparkSession, source: str, out: str) -> DataFrame:
