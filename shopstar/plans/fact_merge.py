@@ -39,6 +39,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,9 +84,10 @@ class FactMerge:
         elif table == "payments":
             base = schemas.PAYMENTS.schema
         else:
-            base = self._fact_schema()
+            base = self._fact_schema
         return T.StructType(list(base.fields) + [T.StructField("bucket", T.IntegerType())])
 
+    @cached_property
     def _fact_schema(self) -> T.StructType:
         empty_orders = self.spark.createDataFrame([], schemas.ORDERS.schema)
         empty_payments = self.spark.createDataFrame([], schemas.PAYMENTS.schema)
