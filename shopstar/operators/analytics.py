@@ -11,7 +11,7 @@ aggregations with map-side partial aggregation, so a customer or product that
 holds a third of all orders is combined inside each map task and reaches the
 shuffle as one row per task. Joining a dimension then meets each key once:
 no join partition is skewed, and since dimension keys are unique, the
-distinct-customer counts of the reference reports become plain counts.
+distinct-customer counts the reports need become plain counts.
 
 Global orders (ranks, ``ntile``, lead and lag) never run as a single-task
 window over unreduced rows; see :mod:`shopstar.operators.ordering`.

@@ -15,7 +15,7 @@ MAY_BE_EMPTY = {"primary_key_violations"}
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_its_sql_statement(spark, name, folder):
     root = data_dir(folder)
     actual = rows_of(getattr(jobs, name)(spark, root))
     expected = duck_rows(duck(root), sql.load(name))
