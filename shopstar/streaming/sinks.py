@@ -8,11 +8,14 @@ are picked up as they arrive.
 
 Batch logs. ``foreachBatch`` may run a micro-batch twice after a failure
 (the sink wrote but the checkpoint did not record it). A :class:`BatchLog`
-therefore appends each batch's rows tagged with its ``batch_id`` into a
-``batch_id=<n>`` partition and never rewrites or deletes anything; readers
-drop replayed copies (a replay of batch ``n`` writes the same rows again, as
-the batch's input and the state it starts from are fixed by the checkpoint).
-Reading the log ``before`` a batch prunes to the earlier partitions.
+therefore appends each batch's rows into a ``batch_id=<n>/attempt=<id>``
+partition, a fresh attempt id per write, and never rewrites or deletes
+anything. A replay of batch ``n`` writes the same rows again (its input and
+the state it starts from are fixed by the checkpoint), so readers keep one
+attempt per batch: a small aggregate of the partition columns, one row per
+batch, broadcast into a semi-join. No read shuffles the logged rows, and
+identical rows within one batch stay as many as they were. Reading the log
+``before`` a batch prunes to the earlier partitions.
 """
 
 from __future__ import annotations
@@ -24,7 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from shopstar.session import new_run_id
+
 BATCH_ID = "batch_id"
+ATTEMPT = "attempt"
 
 
 def stream_path(path: str) -> str:
@@ -78,33 +84,37 @@ class BatchLog:
 
     @property
     def full_schema(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField(BATCH_ID, T.LongType())])
+        return T.StructType(
+            [*self.schema.fields, T.StructField(BATCH_ID, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
+        )
 
     def create(self) -> BatchLog:
         """Make the folder exist, so reads before the first batch see an
         empty table with the right columns."""
         empty = self.spark.createDataFrame([], self.full_schema)
-        empty.write.mode("append").partitionBy(BATCH_ID).parquet(self.path)
+        empty.write.mode("append").partitionBy(BATCH_ID, ATTEMPT).parquet(self.path)
         return self
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        out.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH_ID).parquet(
-            self.path
-        )
+        tagged = out.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).withColumn(ATTEMPT, F.lit(new_run_id()))
+        tagged.write.mode("append").partitionBy(BATCH_ID, ATTEMPT).parquet(self.path)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """All logged rows (replayed copies dropped), optionally only those of
+        """All logged rows, one attempt per batch, optionally only those of
         batches before ``before``."""
         rows = self.spark.read.schema(self.full_schema).parquet(self.path)
         if before is not None:
             rows = rows.filter(F.col(BATCH_ID) < before)
-        return rows.dropDuplicates()
+        # One row per logged batch: bounded by the number of batches, not rows.
+        chosen = rows.groupBy(BATCH_ID).agg(F.min(ATTEMPT).alias(ATTEMPT))
+        return rows.join(F.broadcast(chosen), [BATCH_ID, ATTEMPT], "left_semi").drop(ATTEMPT)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch (replayed copies dropped)."""
-        rows = self.spark.read.schema(self.full_schema).parquet(self.path)
-        return rows.filter(F.col(BATCH_ID) == batch_id).dropDuplicates().drop(BATCH_ID)
+        """The rows of one batch (one attempt)."""
+        rows = self.spark.read.schema(self.full_schema).parquet(self.path).filter(F.col(BATCH_ID) == batch_id)
+        chosen = rows.agg(F.min(ATTEMPT).alias(ATTEMPT))
+        return rows.join(F.broadcast(chosen), [ATTEMPT], "left_semi").drop(BATCH_ID, ATTEMPT)
 
     def latest_per_key(self, keys: list[str]) -> DataFrame:
         """For update-mode logs, which hold one row per key per batch: each

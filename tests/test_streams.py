@@ -131,3 +131,22 @@ def test_feed_ingest_resumes_without_gaps(spark, tmp_path):
     judged = feeds.with_fields(feeds.ingest(spark.read.parquet(data_dir("sf0.01") + "/feed_lines.parquet")))
     for spec in schemas.TABLES:
         assert_same_rows(rows_of(ingest.table(spec.name)), rows_of(feeds.typed_rows(judged, spec)), spec.name)
+
+
+def test_batch_log_reads_a_replayed_batch_once(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from shopstar.streaming.sinks import BatchLog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = BatchLog(spark, str(tmp_path / "log"), schema).create()
+    assert log.read().count() == 0
+    first = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], schema)
+    log.append(first, 0)
+    log.append(first, 0)  # the same batch written again, as after a failure
+    log.append(spark.createDataFrame([("c", 3)], schema), 1)
+    assert Counter(tuple(r) for r in log.read().collect()) == Counter(
+        {("a", 1, 0): 2, ("b", None, 0): 1, ("c", 3, 1): 1}
+    )
+    assert sorted(tuple(r) for r in log.read(before=1).collect()) == [("a", 1, 0), ("a", 1, 0), ("b", None, 0)]
+    assert sorted(tuple(r) for r in log.read_batch(1).collect()) == [("c", 3)]
