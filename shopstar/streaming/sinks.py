@@ -108,13 +108,15 @@ class BatchLog:
             rows = rows.filter(F.col(BATCH_ID) < before)
         # One row per logged batch: bounded by the number of batches, not rows.
         chosen = rows.groupBy(BATCH_ID).agg(F.min(ATTEMPT).alias(ATTEMPT))
-        return rows.join(F.broadcast(chosen), [BATCH_ID, ATTEMPT], "left_semi").drop(ATTEMPT)
+        kept = rows.join(F.broadcast(chosen), [BATCH_ID, ATTEMPT], "left_semi")
+        return kept.select(*[f.name for f in self.schema.fields], BATCH_ID)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch (one attempt)."""
         rows = self.spark.read.schema(self.full_schema).parquet(self.path).filter(F.col(BATCH_ID) == batch_id)
         chosen = rows.agg(F.min(ATTEMPT).alias(ATTEMPT))
-        return rows.join(F.broadcast(chosen), [ATTEMPT], "left_semi").drop(BATCH_ID, ATTEMPT)
+        kept = rows.join(F.broadcast(chosen), [ATTEMPT], "left_semi")
+        return kept.select(*[f.name for f in self.schema.fields])
 
     def latest_per_key(self, keys: list[str]) -> DataFrame:
         """For update-mode logs, which hold one row per key per batch: each
