@@ -260,6 +260,10 @@ def payment_methods(spark: SparkSession, root: str) -> DataFrame:
     return analytics.payment_methods(_wh(spark, root).fact)
 
 
+def status_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.status_revenue_by_month(_wh(spark, root).fact)
+
+
 def order_value_stats(spark: SparkSession, root: str) -> DataFrame:
     return analytics.order_value_stats(_wh(spark, root).fact)
 

@@ -133,6 +133,21 @@ def payment_methods(fact: DataFrame) -> DataFrame:
     return out.orderBy(F.col("total_transactions").desc_nulls_first(), F.col("method").asc_nulls_last())
 
 
+def status_revenue_by_month(fact: DataFrame) -> DataFrame:
+    """Per order month and cleaned status: fact rows, list-price revenue,
+    amount paid and fact rows with no clean payment. Revenue counts every
+    status, so this shows how much of it sits in orders that are pending,
+    cancelled or returned, next to what was paid. The grain is the fact's
+    (order x payment): an order's revenue repeats for each of its payments."""
+    out = fact.groupBy(F.trunc("order_date", "month").alias("order_month"), "status").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("revenue").cast(REVENUE_SUM).alias("total_revenue"),
+        F.sum("amount").cast(T.DecimalType(20, 2)).alias("total_paid"),
+        F.count_if(F.col("amount").isNull()).alias("unpaid_orders"),
+    )
+    return out.orderBy(F.col("order_month").asc_nulls_last(), F.col("status").asc_nulls_last())
+
+
 def order_value_stats(fact: DataFrame) -> DataFrame:
     """Mean, smallest and largest non-NULL revenue; always one row."""
     return fact.agg(
