@@ -264,6 +264,10 @@ def status_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     return analytics.status_revenue_by_month(_wh(spark, root).fact)
 
 
+def late_payments(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    return analytics.late_payments(_wh(spark, root).fact, days)
+
+
 def order_value_stats(spark: SparkSession, root: str) -> DataFrame:
     return analytics.order_value_stats(_wh(spark, root).fact)
 

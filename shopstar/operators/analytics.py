@@ -148,6 +148,20 @@ def status_revenue_by_month(fact: DataFrame) -> DataFrame:
     return out.orderBy(F.col("order_month").asc_nulls_last(), F.col("status").asc_nulls_last())
 
 
+def late_payments(fact: DataFrame, days: int = 30) -> DataFrame:
+    """Per cleaned method: fact rows whose payment is dated more than ``days``
+    after the order date, their amount and the longest delay in days.
+    Rows without a payment date or an order date are not late."""
+    delay = F.datediff(F.col("payment_date"), F.col("order_date"))
+    late = fact.select("method", "amount", delay.alias("days_late")).filter(F.col("days_late") > days)
+    out = late.groupBy("method").agg(
+        F.count(F.lit(1)).alias("late_payments"),
+        F.sum("amount").cast(T.DecimalType(20, 2)).alias("late_amount"),
+        F.max("days_late").alias("max_days_late"),
+    )
+    return out.orderBy(F.col("late_payments").desc(), F.col("method").asc_nulls_last())
+
+
 def order_value_stats(fact: DataFrame) -> DataFrame:
     """Mean, smallest and largest non-NULL revenue; always one row."""
     return fact.agg(
