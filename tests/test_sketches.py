@@ -80,3 +80,16 @@ def test_fewer_titles_than_n(spark):
     df = spark.createDataFrame(rows, WEIGHTED)
     result = sketches.approx_top_titles(df, n=10).collect()
     assert [(r["title"], r["approx_quantity"]) for r in result] == [("b", 5.0), (None, 2.0), ("a", 1.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_approx_city_distribution_against_exact(spark, folder):
+    root = data_dir(folder)
+    exact = {r["city"]: r for r in jobs.city_distribution(spark, root).collect()}
+    approx = {r["city"]: r for r in jobs.approx_city_distribution(spark, root).collect()}
+    assert set(approx) == set(exact)
+    for city, row in approx.items():
+        want = exact[city]
+        assert row["total_orders"] == want["total_orders"]
+        assert row["total_revenue"] == want["total_revenue"]
+        assert abs(row["approx_customers"] - want["total_customers"]) <= 0.05 * want["total_customers"]
