@@ -24,9 +24,11 @@ written last, as one file, so the job commit that moves it into place is the
 batch's commit: a batch that stops before it leaves only an unreferenced
 version folder, and readers and the next run see the state of the batch
 before. On start the highest committed batch is read back; ``apply`` skips a
-batch number already committed, so rerunning the whole sequence (or driving
-the merge from ``foreachBatch`` of a stream, with its batch id) resumes at the
-first batch not applied.
+batch number already committed, so rerunning the whole sequence resumes at
+the first batch not applied. The same holds when a stream's ``foreachBatch``
+calls ``apply`` with its batch id (batch ids start at 0 and a replayed batch
+keeps its id), for example on a landing stream whose micro-batch carries both
+the orders and the payments.
 
 Each step writes a table and the next reads it back, so a lost executor
 recomputes from stored files and no lineage grows from batch to batch.
