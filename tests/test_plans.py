@@ -32,3 +32,9 @@ def test_fact_scan_reads_only_needed_columns_with_pushed_filters(spark):
     plan = plan_text(jobs.category_revenue(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(quantity), GreaterThan(quantity,0)" in plan
     assert "ReadSchema: struct<order_id:bigint,amount:decimal(10,2)>" in plan
+
+
+def test_top_customers_limits_rows_before_the_single_partition_rank(spark):
+    plan = plan_text(jobs.top_customers(spark, data_dir("sf0.001")))
+    physical = plan.split("\n\n")[0]
+    assert physical.count("WindowGroupLimit") == 2, physical
