@@ -282,6 +282,13 @@ def customer_spending(spark: SparkSession, root: str) -> DataFrame:
     return analytics.customer_spending(w.customers, w.fact)
 
 
+def customer_lifetime_payments(spark: SparkSession, root: str) -> DataFrame:
+    clean = etl.clean_all(_src(spark, root))
+    return analytics.customer_lifetime_payments(
+        warehouse.dim_customers(clean.customers), clean.orders, clean.payments, clean.products
+    )
+
+
 def unpaid_completed_orders(spark: SparkSession, root: str) -> DataFrame:
     return analytics.unpaid_completed_orders(_wh(spark, root).fact)
 

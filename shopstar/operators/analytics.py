@@ -223,6 +223,65 @@ def customer_spending(customers: DataFrame, fact: DataFrame) -> DataFrame:
     return out.orderBy(F.col("total_orders").desc_nulls_first(), F.col("customer_id").asc_nulls_last())
 
 
+def customer_lifetime_payments(
+    customers: DataFrame, orders: DataFrame, payments: DataFrame, products: DataFrame
+) -> DataFrame:
+    """List-price spend next to the amount actually paid, for every customer,
+    largest shortfall first.
+
+    Read from the clean tables, not the fact: the fact repeats an order's
+    revenue once per payment, and a repeated order_id repeats each payment
+    once per order row. Here every clean order row counts once towards
+    ``total_orders``, ``total_spent`` (all statuses, NULL when none is priced)
+    and ``completed_spent`` (status 'completed' only). A product_id listed
+    more than once is priced at the sum of its listed prices, the same revenue
+    the fact gives such a row. ``total_paid`` sums each clean payment once per
+    customer that has an order row with its order_id. ``shortfall`` is
+    completed spend minus paid, NULLs as 0, so a positive value is money owed
+    on completed orders.
+
+    Every step aggregates before it joins: prices collapse to one row per
+    product_id, payments to one row per order_id (a pile of re-sent copies is
+    combined map-side), orders to one row per (order_id, customer_id) and then
+    per customer, so every join meets unique keys on one side.
+    """
+    prices = products.groupBy(F.col("product_id").alias("price_product_id")).agg(
+        F.sum("price").alias("price")
+    )
+    priced = orders.join(prices, orders["product_id"] == prices["price_product_id"], "left")
+    revenue = (F.col("quantity") * F.col("price")).cast(T.DecimalType(21, 2))
+    spend = priced.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum(revenue).cast(REVENUE_SUM).alias("total_spent"),
+        F.sum(F.when(F.col("status") == "completed", revenue)).cast(REVENUE_SUM).alias("completed_spent"),
+    )
+    paid_per_order = payments.groupBy("order_id").agg(F.sum("amount").alias("order_paid"))
+    owners = orders.select("order_id", "customer_id").distinct()
+    paid = (
+        owners.join(paid_per_order, "order_id", "inner")
+        .groupBy("customer_id")
+        .agg(F.sum("order_paid").cast(REVENUE_SUM).alias("total_paid"))
+    )
+    joined = (
+        customers.select("customer_id", "full_name")
+        .join(spend, "customer_id", "left")
+        .join(paid, "customer_id", "left")
+    )
+    zero = F.lit(0).cast(REVENUE_SUM)
+    out = joined.select(
+        "customer_id",
+        "full_name",
+        F.coalesce(F.col("total_orders"), F.lit(0)).cast(T.LongType()).alias("total_orders"),
+        "total_spent",
+        "completed_spent",
+        "total_paid",
+        (F.coalesce(F.col("completed_spent"), zero) - F.coalesce(F.col("total_paid"), zero))
+        .cast(T.DecimalType(32, 2))
+        .alias("shortfall"),
+    )
+    return out.orderBy(F.col("shortfall").desc(), F.col("customer_id").asc_nulls_last())
+
+
 def signup_cohorts(customers: DataFrame, fact: DataFrame) -> DataFrame:
     """Customers, lifetime revenue (0 if none) and revenue per customer by
     signup month; non-buyers count."""

@@ -25,6 +25,7 @@ ORDERS = {
     "status_revenue_by_month": [("order_month", ASC, LAST), ("status", ASC, LAST)],
     "late_payments": [("late_payments", DESC, LAST), ("method", ASC, LAST)],
     "customer_spending": [("total_orders", DESC, FIRST), ("customer_id", ASC, LAST)],
+    "customer_lifetime_payments": [("shortfall", DESC, LAST), ("customer_id", ASC, LAST)],
     "signup_cohorts": [("signup_month", ASC, LAST)],
     "city_distribution": [("total_revenue", DESC, FIRST), ("city", ASC, LAST)],
     "spend_segments": [("total_spent", DESC, FIRST), ("customer_id", ASC, LAST)],
