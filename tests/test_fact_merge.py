@@ -9,7 +9,7 @@ from shopstar.operators import cleaning, warehouse
 from shopstar.plans.fact_merge import FactMerge
 from shopstar.sources.tables import read_sources
 
-from conftest import assert_same_rows, data_dir, rows_of
+from comparing import assert_same_rows, data_dir, rows_of
 
 
 def cut(df, bounds):

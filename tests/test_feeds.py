@@ -14,7 +14,7 @@ from shopstar.operators import feeds
 from shopstar.plans import load
 from shopstar.sources.store import TableStore
 
-from conftest import assert_same_rows, data_dir, rows_of
+from comparing import assert_same_rows, data_dir, rows_of
 
 # Expected header and (column, kind, limit) per feed, written out from the feed rules.
 RULES = {

@@ -9,7 +9,7 @@ import pytest
 from shopstar import jobs
 from shopstar.operators import sql
 
-from conftest import data_dir
+from comparing import data_dir
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 

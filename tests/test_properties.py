@@ -9,7 +9,7 @@ from shopstar import jobs
 from shopstar.operators import cleaning, warehouse
 from shopstar.sources.tables import read_sources
 
-from conftest import data_dir
+from comparing import data_dir
 
 ASC, DESC = False, True
 FIRST, LAST = True, False

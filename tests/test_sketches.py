@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from shopstar import jobs
 from shopstar.operators import sketches
 
-from conftest import data_dir
+from comparing import data_dir
 
 WEIGHTED = T.StructType([T.StructField("title", T.StringType()), T.StructField("quantity", T.IntegerType())])
 

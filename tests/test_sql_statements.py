@@ -6,7 +6,7 @@ import pytest
 from shopstar import jobs
 from shopstar.operators import sql
 
-from conftest import assert_same_rows, data_dir, duck, duck_rows, rows_of
+from comparing import assert_same_rows, data_dir, duck, duck_rows, rows_of
 
 NAMES = sql.names()
 # Results that are allowed to be empty on some test folder.

@@ -16,7 +16,7 @@ from shopstar.streaming import orders as order_streams
 from shopstar.streaming import payments as payment_streams
 from shopstar.streaming.ingest import FeedIngest
 
-from conftest import assert_same_rows, data_dir, rows_of
+from comparing import assert_same_rows, data_dir, rows_of
 
 AS_OF = dt.date(2025, 6, 30)
 
