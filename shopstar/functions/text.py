@@ -10,6 +10,8 @@ word after a space and would give ``Port-of-vel``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,17 @@ def text_length(c: Column) -> Column:
     return F.length(F.rtrim(c))
 
 
+def _one_to_one(c: Column, cased: Callable[[Column], Column]) -> Column:
+    """``cased`` applied character by character, leaving those that would become several."""
+    each = F.transform(F.split(c, ""), lambda x: F.when(F.length(cased(x)) == 1, cased(x)).otherwise(x))
+    return F.when(c.rlike(r"^[\x00-\x7F]*$"), cased(c)).when(c.isNotNull(), F.array_join(each, ""))
+
+
+def lower_case(c: Column) -> Column:
+    """Lower case character by character, so that a second pass changes nothing."""
+    return _one_to_one(c, F.lower)
+
+
 def title_case(c: Column) -> Column:
     """Capitalise each run of letters and digits; NULL stays NULL."""
     runs = F.regexp_extract_all(c, F.lit(_RUNS), 0)
@@ -36,7 +49,7 @@ def title_case(c: Column) -> Column:
         runs,
         lambda run: F.when(
             run.rlike(_WORD_START),
-            F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 1 << 30))),
+            F.concat(_one_to_one(F.substring(run, 1, 1), F.upper), lower_case(F.substring(run, 2, 1 << 30))),
         ).otherwise(run),
     )
     return F.when(c.isNotNull(), F.array_join(cased, ""))

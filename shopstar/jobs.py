@@ -116,16 +116,23 @@ def quality_scorecard(spark: SparkSession, root: str, as_of: dt.date | None = No
     return quality.quality_scorecard(_src(spark, root), quality.resolve_as_of(spark, as_of))
 
 
-def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
-    return quality.primary_key_violations(_src(spark, root))
+def _rejecting(violations: DataFrame, strict: bool) -> DataFrame:
+    """The violations; in strict mode any row rejects the load."""
+    if strict and (first := violations.first()):
+        raise ValueError(f"the source tables break a rule of their schema: {first.asDict()}")
+    return violations
 
 
-def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
-    return quality.foreign_key_violations(_src(spark, root))
+def primary_key_violations(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    return _rejecting(quality.primary_key_violations(_src(spark, root)), strict)
 
 
-def length_violations(spark: SparkSession, root: str) -> DataFrame:
-    return quality.length_violations(_src(spark, root))
+def foreign_key_violations(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    return _rejecting(quality.foreign_key_violations(_src(spark, root)), strict)
+
+
+def length_violations(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    return _rejecting(quality.length_violations(_src(spark, root)), strict)
 
 
 # ------------------------------------------------------------- CSV feeds

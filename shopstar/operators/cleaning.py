@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.functions.text import title_case, trim_spaces
+from shopstar.functions.text import lower_case, title_case, trim_spaces
 
 
 def _replace(df: DataFrame, new: dict) -> DataFrame:
@@ -28,7 +28,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         raw,
         {
             "full_name": trim_spaces(F.col("full_name")),
-            "email": F.lower(trim_spaces(F.col("email"))),
+            "email": lower_case(trim_spaces(F.col("email"))),
             "city": title_case(trim_spaces(F.col("city"))),
         },
     )
@@ -38,19 +38,19 @@ def clean_products(raw: DataFrame) -> DataFrame:
     """Products with a positive price; trimmed title, trimmed lower-case category."""
     return _replace(
         raw.filter(F.col("price") > 0),
-        {"title": trim_spaces(F.col("title")), "category": F.lower(trim_spaces(F.col("category")))},
+        {"title": trim_spaces(F.col("title")), "category": lower_case(trim_spaces(F.col("category")))},
     )
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """Orders with a positive quantity; trimmed lower-case status."""
-    return _replace(raw.filter(F.col("quantity") > 0), {"status": F.lower(trim_spaces(F.col("status")))})
+    return _replace(raw.filter(F.col("quantity") > 0), {"status": lower_case(trim_spaces(F.col("status")))})
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:
     """Payments with a positive amount; trimmed lower-case method. Re-sent
     copies are kept, each time they occur."""
-    return _replace(raw.filter(F.col("amount") > 0), {"method": F.lower(trim_spaces(F.col("method")))})
+    return _replace(raw.filter(F.col("amount") > 0), {"method": lower_case(trim_spaces(F.col("method")))})
 
 
 def cleaning_drop_counts(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) -> DataFrame:

@@ -7,10 +7,10 @@ quantity and revenue, and nothing is deduplicated - reports that count "orders"
 count fact rows. ``revenue`` is list price x quantity for every status, NULL
 when the order's product is not a clean product.
 
-Join plan. The fact is written as ``payments RIGHT JOIN orders`` so that the
-payment side, where a group of re-sent copies can pile onto one order_id, is
-the streamed side that adaptive execution may split when a partition is
-skewed (for an outer join only the preserved side's opposite can be split).
+Join plan. Paid orders come from an inner join of orders and payments, whose
+skewed partitions adaptive execution can split on either side, so payments or
+re-sent copies may pile up on one order_id. Orders without a payment are added
+by an anti join with the distinct paid ids.
 Products are joined last; the catalog is small, and the planner broadcasts it
 when its estimated size is under the broadcast threshold and otherwise falls
 back to a sort-merge join whose skewed fact partitions adaptive execution
@@ -80,7 +80,10 @@ def fact_orders(orders_clean: DataFrame, payments_clean: DataFrame, products_cle
     )
     orders = orders_clean.select("order_id", "customer_id", "product_id", "quantity", "order_date", "status")
     prices = products_clean.select(F.col("product_id").alias("price_product_id"), "price")
-    paired = pay.join(orders, pay["pay_order_id"] == orders["order_id"], "right")
+    paid = orders.join(pay, pay["pay_order_id"] == orders["order_id"]).drop("pay_order_id")
+    paid_ids = pay.select("pay_order_id").distinct()
+    unpaid = orders.join(paid_ids, paid_ids["pay_order_id"] == orders["order_id"], "left_anti")
+    paired = paid.unionByName(unpaid, allowMissingColumns=True)
     priced = paired.join(prices, paired["product_id"] == prices["price_product_id"], "left")
     return priced.select(
         "order_id",

@@ -195,9 +195,10 @@ class FactMerge:
         self._write(kept.unionByName(self._bucket(rebuilt)), version, "fact")
 
         # The commit: one manifest file naming this version for the touched buckets.
+        # It appears whole or not at all; a stopped attempt leaves an empty folder to append to.
         manifest.update({b: version for b in touched})
         rows = sorted(manifest.items())
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self._commits()}/batch={batch}"
         )
         return True

@@ -93,12 +93,28 @@ class BatchLog:
         empty table with the right columns."""
         empty = self.spark.createDataFrame([], self.full_schema)
         empty.write.mode("append").partitionBy(BATCH_ID, ATTEMPT).parquet(self.path)
+        self._commit(self.spark.createDataFrame([], self._commit_schema))
         return self
 
     def append(self, df: DataFrame, batch_id: int) -> None:
+        attempt = new_run_id()
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        tagged = out.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).withColumn(ATTEMPT, F.lit(new_run_id()))
+        tagged = out.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).withColumn(ATTEMPT, F.lit(attempt))
         tagged.write.mode("append").partitionBy(BATCH_ID, ATTEMPT).parquet(self.path)
+        # Written last and in one file: an attempt counts only once all its rows are in place.
+        self._commit(tagged.sparkSession.createDataFrame([(batch_id, attempt)], self._commit_schema))
+
+    @property
+    def _commit_schema(self) -> T.StructType:
+        return T.StructType(self.full_schema.fields[-2:])
+
+    def _commit(self, rows: DataFrame) -> None:
+        rows.coalesce(1).write.mode("append").parquet(f"{self.path}_commits")
+
+    def _complete(self) -> DataFrame:
+        """One complete attempt per logged batch: a row for each batch."""
+        commits = self.spark.read.schema(self._commit_schema).parquet(f"{self.path}_commits")
+        return commits.groupBy(BATCH_ID).agg(F.min(ATTEMPT).alias(ATTEMPT))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All logged rows, one attempt per batch, optionally only those of
@@ -106,16 +122,13 @@ class BatchLog:
         rows = self.spark.read.schema(self.full_schema).parquet(self.path)
         if before is not None:
             rows = rows.filter(F.col(BATCH_ID) < before)
-        # One row per logged batch: bounded by the number of batches, not rows.
-        chosen = rows.groupBy(BATCH_ID).agg(F.min(ATTEMPT).alias(ATTEMPT))
-        kept = rows.join(F.broadcast(chosen), [BATCH_ID, ATTEMPT], "left_semi")
+        kept = rows.join(self._complete(), [BATCH_ID, ATTEMPT], "left_semi")
         return kept.select(*[f.name for f in self.schema.fields], BATCH_ID)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch (one attempt)."""
         rows = self.spark.read.schema(self.full_schema).parquet(self.path).filter(F.col(BATCH_ID) == batch_id)
-        chosen = rows.agg(F.min(ATTEMPT).alias(ATTEMPT))
-        kept = rows.join(F.broadcast(chosen), [ATTEMPT], "left_semi")
+        kept = rows.join(self._complete(), [BATCH_ID, ATTEMPT], "left_semi")
         return kept.select(*[f.name for f in self.schema.fields])
 
     def latest_per_key(self, keys: list[str]) -> DataFrame:
