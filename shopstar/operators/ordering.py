@@ -6,38 +6,34 @@ one key (a guest-checkout customer, a NULL date, a group of re-sent copies)
 holds a third of the data. The helpers here compute the same results in
 parallel:
 
-1. A small sample of the sort keys (about ``SAMPLE_PER_RANGE`` rows per
-   range, collected to the driver) fixes ``n - 1`` boundaries that cut the
-   global order into ``n`` ranges of similar size. The boundaries become
-   literals of a binary-search ``CASE`` expression, so every row's range
-   number is a pure function of its sort key: every branch of the plan and
-   every task retry after a lost executor tags a row the same way.
-2. Rows are hash-partitioned on the range number and the window runs per
-   range, so each task sorts one range.
-3. The only cross-range information - each range's first or last row, or its
-   row count - is a partial aggregation with one row per range. Its size is
-   bounded by the number of ranges, not by the data, so it is broadcast back
-   to fix the boundary rows.
+1. The input is stored once, so that it is evaluated once and its row count is
+   known. Every ``ROWS_PER_RANGE`` rows add a range, so a task's share stays
+   the same however large the input grows.
+2. ``repartitionByRange`` deals the stored rows out to the ranges, each range is
+   sorted, and every row is stored with its range and its place in it.
+3. What ranges need from each other - their first or last row, or their row
+   count - is one row per range, joined back to the rows.
 
 Sort keys must order rows totally (add :func:`with_tiebreak` when identical
-rows can repeat); then equal keys never straddle a boundary, and one huge
-group of otherwise equal keys is still spread over several ranges.
+rows can repeat); then one huge group of otherwise equal keys is spread over
+several ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import total_ordering
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from shopstar.sources.store import cut_lineage
+
+ROWS_PER_RANGE = 500_000
 RANGE = "__range"
-_RN = "__rn"
-SAMPLE_PER_RANGE = 64
-MAX_RANGES = 1024
+PLACE = "__place"
+#: ``monotonically_increasing_id`` holds the partition above these bits and the row's place below.
+PLACE_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -63,111 +59,25 @@ def desc(col: str, nulls_first: bool = True) -> Sort:
     return Sort(col, True, nulls_first)
 
 
-@total_ordering
-class _Reversed:
-    """Wraps a value so that Python sorts it in descending order."""
-
-    def __init__(self, v):
-        self.v = v
-
-    def __eq__(self, other):
-        return self.v == other.v
-
-    def __lt__(self, other):
-        return other.v < self.v
-
-
-def _key_struct(sorts: Sequence[Sort]) -> Column:
-    """A struct whose ascending order is the requested order. Each key gives
-    a NULL-placement flag and the value; struct comparison is
-    lexicographic, so the flag decides NULL placement before the value."""
-    fields = []
-    for i, s in enumerate(sorts):
-        c = F.col(s.col)
-        flag = c.isNotNull() if s.nulls_first else c.isNull()
-        fields += [flag.alias(f"n{i}"), c.alias(f"v{i}")]
-    return F.struct(*fields)
-
-
-def _python_key(row, sorts: Sequence[Sort]) -> tuple:
-    """The same order as :func:`_key_struct`, for sorting sampled keys."""
-    out = []
-    for i, s in enumerate(sorts):
-        flag, v = row[f"n{i}"], row[f"v{i}"]
-        out.append(flag)
-        out.append(None if v is None else (_Reversed(v) if s.descending else v))
-    return tuple(out)
-
-
-def _literal(row, schema: T.StructType) -> Column:
-    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def _less(key: Column, bound: Column, sorts: Sequence[Sort]) -> Column:
-    """``key < bound`` in the requested order. Flags compare ascending; a
-    descending value compares reversed. NULL values only meet NULL values
-    (their flags differ from non-NULL ones) and then tie."""
-    result = F.lit(False)
-    # Build from the last key backwards: less(k_i) or (equal(k_i) and rest).
-    for i in reversed(range(len(sorts))):
-        s = sorts[i]
-        kf, bf = key[f"n{i}"], bound[f"n{i}"]
-        kv, bv = key[f"v{i}"], bound[f"v{i}"]
-        value_less = (kv > bv) if s.descending else (kv < bv)
-        value_equal = kv.eqNullSafe(bv)
-        value_part = F.coalesce(value_less, F.lit(False)) | (value_equal & result)
-        result = (~kf & bf) | ((kf == bf) & value_part)
-    return result
-
-
-def _range_expr(key: Column, bounds: list, schema: T.StructType, sorts: Sequence[Sort]) -> Column:
-    """Number of boundaries at or below ``key``, by binary search."""
-
-    def node(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_less(key, _literal(bounds[mid], schema), sorts), node(lo, mid)).otherwise(node(mid + 1, hi))
-
-    return node(0, len(bounds))
-
-
-def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
-    if num_ranges:
-        return max(1, min(num_ranges, MAX_RANGES))
-    return max(1, min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES))
+def with_tiebreak(df: DataFrame, name: str = "__tiebreak") -> DataFrame:
+    """A unique per-row number that orders otherwise identical rows."""
+    return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def tag_ranges(df: DataFrame, sorts: Sequence[Sort], num_ranges: int | None = None, seed: int = 17) -> DataFrame:
-    """Add the range number of each row for ``n`` balanced ranges of the
-    order ``sorts``; ranges are numbered in order from 0."""
-    n = _num_ranges(df, num_ranges)
-    key = _key_struct(sorts)
-    bounds: list = []
-    schema = None
-    if n > 1:
-        keys = df.select(key.alias("k"))
-        total = keys.count()
-        target = SAMPLE_PER_RANGE * n
-        fraction = 1.0 if total <= target else min(1.0, 1.5 * target / total)
-        sample = keys.sample(fraction=fraction, seed=seed).collect() if total else []
-        schema = keys.schema["k"].dataType
-        ordered = sorted((r["k"] for r in sample), key=lambda k: _python_key(k, sorts))
-        step = len(ordered) / n
-        picked = []
-        for i in range(1, n):
-            b = ordered[min(len(ordered) - 1, int(i * step))] if ordered else None
-            if b is not None and (not picked or _python_key(picked[-1], sorts) < _python_key(b, sorts)):
-                picked.append(b)
-        bounds = picked
-    rng = _range_expr(key, bounds, schema, sorts) if bounds else F.lit(0)
-    return df.withColumn(RANGE, rng.cast(T.IntegerType()))
+def range_count(rows: int) -> int:
+    return max(1, -(-rows // ROWS_PER_RANGE))
 
 
-def with_tiebreak(df: DataFrame, name: str = "__tiebreak") -> DataFrame:
-    """A unique per-row number (stable for a given file scan) that orders
-    otherwise identical rows."""
-    return df.withColumn(name, F.monotonically_increasing_id())
+def in_ranges(df: DataFrame, sorts: Sequence[Sort], num_ranges: int | None = None) -> DataFrame:
+    """``df`` stored in the order ``sorts``, each row with its ``RANGE``
+    (numbered in order) and its ``PLACE`` in that range, from 0."""
+    rows = cut_lineage(df, "unordered")
+    order = [s.column() for s in sorts]
+    ranged = rows.repartitionByRange(num_ranges or range_count(rows.count()), *order).sortWithinPartitions(*order)
+    placed = cut_lineage(ranged.withColumn(PLACE, F.monotonically_increasing_id()), "ordered")
+    return placed.withColumn(RANGE, F.shiftright(PLACE, PLACE_BITS)).withColumn(
+        PLACE, F.col(PLACE).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    )
 
 
 def with_neighbour(
@@ -182,33 +92,20 @@ def with_neighbour(
     """Add struct column ``name`` holding ``cols`` of the next (or previous)
     row in the order ``partition_by`` (ascending, NULLs first) then
     ``sorts``; NULL where no such row exists within the same partition.
-    Partition keys compare NULL-safely, so all NULL keys form one group.
-    Sort keys must be ascending: each range's edge row is found with
-    ``min_by``/``max_by`` on the key struct, whose order is ascending."""
-    if any(s.descending for s in sorts):
-        raise ValueError("with_neighbour sorts ascending only")
-    full = [asc(c) for c in partition_by] + list(sorts)
-    n = _num_ranges(df, num_ranges)
-    tagged = tag_ranges(df, full, n)
-    payload = F.struct(*[F.col(c) for c in (*partition_by, *cols)])
-    key = _key_struct(full)
-    if direction == "next":
-        edge_agg, neighbour, across = F.min_by, F.lead, F.lead
-    elif direction == "previous":
-        edge_agg, neighbour, across = F.max_by, F.lag, F.lag
-    else:
+    Partition keys compare NULL-safely, so all NULL keys form one group."""
+    if direction not in ("next", "previous"):
         raise ValueError(f"direction must be 'next' or 'previous', not {direction!r}")
-    # One row per non-empty range: bounded by the number of ranges.
-    edges = tagged.groupBy(RANGE).agg(edge_agg(payload, key).alias("__edge"))
-    boundary = edges.select(RANGE, across("__edge").over(Window.orderBy(RANGE)).alias("__boundary"))
-    w = Window.partitionBy(RANGE).orderBy(*[s.column() for s in full])
-    local = tagged.repartition(n, RANGE).withColumn("__local", neighbour(payload).over(w))
-    joined = local.join(F.broadcast(boundary), RANGE, "left")
-    found = F.coalesce(F.col("__local"), F.col("__boundary"))
+    edge, neighbour = (F.min_by, F.lead) if direction == "next" else (F.max_by, F.lag)
+    ordered = in_ranges(df, [asc(c) for c in partition_by] + list(sorts), num_ranges)
+    payload = F.struct(*partition_by, *cols)
+    edges = ordered.groupBy(RANGE).agg(edge(payload, F.col(PLACE)).alias("__edge"))
+    across = edges.select(RANGE, neighbour("__edge").over(Window.orderBy(RANGE)).alias("__across"))
+    within = ordered.withColumn("__within", neighbour(payload).over(Window.partitionBy(RANGE).orderBy(PLACE)))
+    found = F.coalesce("__within", "__across")
     same_group = F.lit(True)
     for c in partition_by:
         same_group = same_group & found[c].eqNullSafe(F.col(c))
-    return joined.select(*df.columns, F.when(same_group, found).alias(name))
+    return within.join(across, RANGE).select(*df.columns, F.when(same_group, found).alias(name))
 
 
 def with_position(
@@ -222,26 +119,27 @@ def with_position(
     """Add ``name``, the 1-based row number in the order ``sorts`` within
     each ``partition_by`` group (the whole frame when empty), and optionally
     ``total_name``, the group's row count."""
-    full = [asc(c) for c in partition_by] + list(sorts)
-    n = _num_ranges(df, num_ranges)
-    tagged = tag_ranges(df, full, n)
-    w = Window.partitionBy(RANGE, *partition_by).orderBy(*[s.column() for s in full])
-    local = tagged.repartition(n, RANGE).withColumn(_RN, F.row_number().over(w))
-    sizes = tagged.groupBy(RANGE, *partition_by).agg(F.count(F.lit(1)).alias("__n"))
-    group = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy(F.lit(0))
-    before = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = in_ranges(df, [asc(c) for c in partition_by] + list(sorts), num_ranges)
+    sizes = ordered.groupBy(RANGE).agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        F.col(RANGE).alias("__o_range"),
-        *[F.col(c).alias(f"__o_{c}") for c in partition_by],
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
-        F.sum("__n").over(group).alias("__total"),
+        RANGE,
+        F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"),
+        F.sum("__size").over(Window.partitionBy()).alias("__total"),
     )
-    if not partition_by:
-        offsets = F.broadcast(offsets)
-    cond = [F.col(RANGE) == F.col("__o_range")] + [F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in partition_by]
-    joined = local.join(offsets, cond, "inner")
+    numbered = ordered.join(offsets, RANGE).withColumn("__number", F.col("__offset") + F.col(PLACE) + 1)
+    position = F.col("__number")
+    if partition_by:
+        groups = numbered.groupBy(*[F.col(c).alias(f"__of_{c}") for c in partition_by]).agg(
+            F.min("__number").alias("__first"), F.count(F.lit(1)).alias("__total")
+        )
+        same_group = F.lit(True)
+        for c in partition_by:
+            same_group = same_group & F.col(c).eqNullSafe(F.col(f"__of_{c}"))
+        numbered = numbered.drop("__total").join(groups, same_group)
+        position = position - F.col("__first") + 1
     extra = [F.col("__total").alias(total_name)] if total_name else []
-    return joined.select(*df.columns, (F.col(_RN) + F.col("__offset")).alias(name), *extra)
+    return numbered.select(*df.columns, position.alias(name), *extra)
 
 
 def ntile_from_position(position: Column, total: Column, buckets: int) -> Column:

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shopstar.session import new_run_id
+from shopstar.session import new_run_id, work_root
 
 SOURCE = "source"
 STAGING = "staging"
@@ -25,6 +25,14 @@ WAREHOUSE = "warehouse"
 LAYERS = (SOURCE, STAGING, WAREHOUSE)
 
 
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared working folder and read back: computed
+    once however often it is read, and reread after a lost executor."""
+    path = f"{work_root(df.sparkSession)}/intermediate/{name}/run={new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass
 class TableStore:
     """Stores tables under ``root`` and registers them in the catalog."""
@@ -65,11 +73,18 @@ class TableStore:
         self.spark.catalog.createTable(f"{self.namespace(layer)}.{name}", path=path, source="parquet")
 
     def register(self, layer: str, name: str, path: str) -> None:
+        """Point the catalog entry at ``path``. An entry with the same columns
+        moves in one step, so readers always find the old or the new table."""
         table = f"`{self.namespace(layer)}`.`{name}`"
         self.create_namespaces((layer,))
-        # External tables: dropping the entry leaves the files alone.
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.catalog.createTable(f"{self.namespace(layer)}.{name}", path=path, source="parquet")
+        if self.spark.catalog.tableExists(table):
+            if self.spark.table(table).schema == self.spark.read.parquet(path).schema:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(table)
+                return
+            # External tables: dropping the entry leaves the files alone.
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.catalog.createTable(table, path=path, source="parquet")
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(f"`{self.namespace(layer)}`.`{name}`")

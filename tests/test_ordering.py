@@ -77,6 +77,28 @@ def test_neighbour_within_groups(df, rows, direction):
     assert actual == want
 
 
+def test_more_rows_give_more_ranges(spark, monkeypatch):
+    assert [ordering.range_count(n) for n in (0, 1, ordering.ROWS_PER_RANGE + 1)] == [1, 1, 2]
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 100)
+    for rows in (100, 5000):
+        ranged = ordering.in_ranges(spark.range(rows), [ordering.desc("id")])
+        sizes = [r["count"] for r in ranged.groupBy(ordering.RANGE).count().collect()]
+        assert len(sizes) == rows // 100 and max(sizes) < 300
+
+
+def test_the_input_is_evaluated_once(spark, df):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    counted = df.mapInPandas(count, SCHEMA)
+    ordering.with_position(counted, [ordering.asc("id")], "pos", partition_by=["g"]).collect()
+    assert seen.value == 3000
+
+
 def test_ntile_from_position(spark):
     rows = [(total, pos) for total in range(1, 31) for pos in range(1, total + 1)]
     df = spark.createDataFrame(rows, "total long, pos long")
