@@ -13,10 +13,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstar import schemas
 from shopstar.operators import analytics, cleaning, feeds, quality, sketches, warehouse
-from shopstar.plans import etl, load
+from shopstar.plans import etl, load, reports
 from shopstar.session import new_run_id, work_root
 from shopstar.sources.store import STAGING, WAREHOUSE, TableStore
 from shopstar.sources.tables import Sources, read_feed_lines, read_sources, table_path
@@ -29,7 +30,7 @@ def _src(spark: SparkSession, root: str) -> Sources:
     return read_sources(spark, root)
 
 
-def _wh(spark: SparkSession, root: str) -> etl.Warehouse:
+def _wh(spark: SparkSession, root: str) -> etl.UnstoredWarehouse:
     return etl.warehouse_from_sources(_src(spark, root))
 
 
@@ -179,7 +180,7 @@ def load_payment_feed(spark: SparkSession, root: str, strict: bool = False) -> D
     return _load_feed(spark, root, "payments", strict)
 
 
-def create_and_load(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+def create_and_load(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
     store = TableStore(spark, work_root(spark) + "/load")
     return load.create_and_load(store, read_feed_lines(spark, root), strict)
 
@@ -236,6 +237,14 @@ def etl_run(spark: SparkSession, root: str, as_of: dt.date | None = None) -> Dat
     return etl.run_etl(spark, _src(spark, root), store, as_of).row_counts()
 
 
+def warehouse_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every report stored as a table over one stored warehouse: report_name and row_count."""
+    store, src = TableStore(spark, work_root(spark) + "/reports"), _src(spark, root)
+    stored = reports.publish(store, etl.store_warehouse(store, etl.clean_all(src)), src)
+    counts = [(name, table.count()) for name, table in stored.items()]
+    return spark.createDataFrame(counts, "report_name string, row_count long")
+
+
 # ----------------------------------------------------------------- reports
 
 
@@ -268,7 +277,8 @@ def payment_methods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.status_revenue_by_month(_wh(spark, root).fact)
+    clean = etl.clean_all(_src(spark, root))
+    return analytics.status_revenue_by_month(clean.orders, clean.payments, clean.products)
 
 
 def late_payments(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
@@ -290,10 +300,8 @@ def customer_spending(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_lifetime_payments(spark: SparkSession, root: str) -> DataFrame:
-    clean = etl.clean_all(_src(spark, root))
-    return analytics.customer_lifetime_payments(
-        warehouse.dim_customers(clean.customers), clean.orders, clean.payments, clean.products
-    )
+    w = _wh(spark, root)
+    return analytics.customer_lifetime_payments(w.customers, w.clean.orders, w.clean.payments, w.clean.products)
 
 
 def unpaid_completed_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -312,6 +320,11 @@ def retention(spark: SparkSession, root: str) -> DataFrame:
     return analytics.retention(_src(spark, root).orders)
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analytics.cohort_retention(w.customers, w.clean.orders)
+
+
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
     return analytics.repeat_purchase_rate(_wh(spark, root).fact)
 
@@ -328,7 +341,8 @@ def approx_city_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_titles(spark: SparkSession, root: str, n: int = 10, error: float = 0.005) -> DataFrame:
     w = _wh(spark, root)
-    weighted = w.fact.select("product_id", "quantity").join(w.products.select("product_id", "title"), "product_id")
+    units = w.fact.groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
+    weighted = units.join(w.products.select("product_id", "title"), "product_id")
     return sketches.approx_top_titles(weighted, n, error)
 
 

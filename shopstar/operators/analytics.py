@@ -19,7 +19,7 @@ window over unreduced rows; see :mod:`shopstar.operators.ordering`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,21 +133,6 @@ def payment_methods(fact: DataFrame) -> DataFrame:
     return out.orderBy(F.col("total_transactions").desc_nulls_first(), F.col("method").asc_nulls_last())
 
 
-def status_revenue_by_month(fact: DataFrame) -> DataFrame:
-    """Per order month and cleaned status: fact rows, list-price revenue,
-    amount paid and fact rows with no clean payment. Revenue counts every
-    status, so this shows how much of it sits in orders that are pending,
-    cancelled or returned, next to what was paid. The grain is the fact's
-    (order x payment): an order's revenue repeats for each of its payments."""
-    out = fact.groupBy(F.trunc("order_date", "month").alias("order_month"), "status").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("revenue").cast(REVENUE_SUM).alias("total_revenue"),
-        F.sum("amount").cast(T.DecimalType(20, 2)).alias("total_paid"),
-        F.count_if(F.col("amount").isNull()).alias("unpaid_orders"),
-    )
-    return out.orderBy(F.col("order_month").asc_nulls_last(), F.col("status").asc_nulls_last())
-
-
 def late_payments(fact: DataFrame, days: int = 30) -> DataFrame:
     """Per cleaned method: fact rows whose payment is dated more than ``days``
     after the order date, their amount and the longest delay in days.
@@ -195,19 +180,25 @@ def top_customers(fact: DataFrame, customers: DataFrame, n: int = 5) -> DataFram
     """Customers whose spend ranks within the top ``n``; equal spends share a
     rank, and a NULL spend ranks before every number.
 
-    The rank filter right after the window lets Spark keep only rows that can
-    still rank within ``n`` in each partition before the single-partition
-    window, so only O(n + ties) rows per partition move.
+    The ``n`` highest rows hold every spend that ranks within ``n``, so only
+    they are ranked in one task; all customers with one of these spends, however
+    many tie, then find their rank by a join.
     """
     spend = _with_customers(customers.select("customer_id", "full_name"), fact, "inner").select(
         "customer_id", "full_name", F.col("revenue_sum").alias("total_spent")
     )
-    ranked = spend.withColumn(
-        "customer_rank", F.rank().over(Window.orderBy(F.col("total_spent").desc_nulls_first()))
-    ).filter(F.col("customer_rank") <= n)
-    return ranked.select(
-        "customer_id", "full_name", "total_spent", F.col("customer_rank").cast(T.LongType()).alias("customer_rank")
+    highest_first = F.col("total_spent").desc_nulls_first()
+    ranks = (
+        spend.orderBy(highest_first)
+        .limit(n)
+        .select(
+            F.col("total_spent").alias("spent"),
+            F.rank().over(Window.orderBy(highest_first)).cast(T.LongType()).alias("customer_rank"),
+        )
+        .distinct()
     )
+    # At most n rows.
+    return spend.join(F.broadcast(ranks), F.col("total_spent").eqNullSafe(F.col("spent"))).drop("spent")
 
 
 def customer_spending(customers: DataFrame, fact: DataFrame) -> DataFrame:
@@ -223,59 +214,68 @@ def customer_spending(customers: DataFrame, fact: DataFrame) -> DataFrame:
     return out.orderBy(F.col("total_orders").desc_nulls_first(), F.col("customer_id").asc_nulls_last())
 
 
+def orders_with_payments(orders: DataFrame, payments: DataFrame, products: DataFrame, *keys: Column) -> DataFrame:
+    """Clean orders next to what was paid for them, one row per order_id and
+    ``keys``: order_rows, revenue (NULL when no row is priced) and paid (NULL
+    when nothing was).
+
+    The fact repeats an order's revenue for each of its payments; here an order
+    counts once however it was paid, and a payment sent again as an exact copy
+    counts once. Orders and payments are each combined per order before they
+    meet, so no order_id is hot in the join.
+    """
+    prices = products.groupBy(F.col("product_id").alias("price_product_id")).agg(F.sum("price").alias("price"))
+    priced = orders.join(prices, orders["product_id"] == prices["price_product_id"], "left")
+    owed = priced.groupBy("order_id", *keys).agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.sum((F.col("quantity") * F.col("price")).cast(T.DecimalType(21, 2))).cast(REVENUE_SUM).alias("revenue"),
+    )
+    once = payments.select("payment_id", "order_id", "amount").distinct()
+    paid = once.groupBy("order_id").agg(F.sum("amount").cast(REVENUE_SUM).alias("paid"))
+    return owed.join(paid, "order_id", "left")
+
+
+def status_revenue_by_month(orders: DataFrame, payments: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order month and cleaned status: orders, list-price revenue, amount
+    paid and orders with no clean payment, to see how much revenue sits in
+    orders that are pending, cancelled or returned."""
+    month = F.trunc("order_date", "month").alias("order_month")
+    out = orders_with_payments(orders, payments, products, month, F.col("status")).groupBy("order_month", "status").agg(
+        F.sum("order_rows").alias("total_orders"),
+        F.sum("revenue").cast(REVENUE_SUM).alias("total_revenue"),
+        F.sum("paid").cast(REVENUE_SUM).alias("total_paid"),
+        F.coalesce(F.sum(F.when(F.col("paid").isNull(), F.col("order_rows"))), F.lit(0)).alias("unpaid_orders"),
+    )
+    return out.orderBy(F.col("order_month").asc_nulls_last(), F.col("status").asc_nulls_last())
+
+
 def customer_lifetime_payments(
     customers: DataFrame, orders: DataFrame, payments: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """List-price spend next to the amount actually paid, for every customer,
-    largest shortfall first.
-
-    Read from the clean tables, not the fact: the fact repeats an order's
-    revenue once per payment, and a repeated order_id repeats each payment
-    once per order row. Here every clean order row counts once towards
-    ``total_orders``, ``total_spent`` (all statuses, NULL when none is priced)
-    and ``completed_spent`` (status 'completed' only). A product_id listed
-    more than once is priced at the sum of its listed prices, the same revenue
-    the fact gives such a row. ``total_paid`` sums each clean payment once per
-    customer that has an order row with its order_id. ``shortfall`` is
-    completed spend minus paid, NULLs as 0, so a positive value is money owed
-    on completed orders.
-
-    Every step aggregates before it joins: prices collapse to one row per
-    product_id, payments to one row per order_id (a pile of re-sent copies is
-    combined map-side), orders to one row per (order_id, customer_id) and then
-    per customer, so every join meets unique keys on one side.
+    """List-price spend of every customer, and what was paid for their
+    completed orders, largest shortfall first.
+
+    ``total_orders`` and ``total_spent`` cover every status. ``shortfall`` is
+    ``completed_spent`` minus ``completed_paid``, NULLs as 0: money owed on
+    completed orders, which payments for cancelled or pending ones don't hide.
     """
-    prices = products.groupBy(F.col("product_id").alias("price_product_id")).agg(
-        F.sum("price").alias("price")
-    )
-    priced = orders.join(prices, orders["product_id"] == prices["price_product_id"], "left")
-    revenue = (F.col("quantity") * F.col("price")).cast(T.DecimalType(21, 2))
-    spend = priced.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum(revenue).cast(REVENUE_SUM).alias("total_spent"),
-        F.sum(F.when(F.col("status") == "completed", revenue)).cast(REVENUE_SUM).alias("completed_spent"),
-    )
-    paid_per_order = payments.groupBy("order_id").agg(F.sum("amount").alias("order_paid"))
-    owners = orders.select("order_id", "customer_id").distinct()
-    paid = (
-        owners.join(paid_per_order, "order_id", "inner")
-        .groupBy("customer_id")
-        .agg(F.sum("order_paid").cast(REVENUE_SUM).alias("total_paid"))
-    )
-    joined = (
-        customers.select("customer_id", "full_name")
-        .join(spend, "customer_id", "left")
-        .join(paid, "customer_id", "left")
+    completed = F.coalesce(F.col("status") == "completed", F.lit(False)).alias("completed")
+    per_order = orders_with_payments(orders, payments, products, F.col("customer_id"), completed)
+    spend = per_order.groupBy("customer_id").agg(
+        F.sum("order_rows").alias("total_orders"),
+        F.sum("revenue").cast(REVENUE_SUM).alias("total_spent"),
+        F.sum(F.when(F.col("completed"), F.col("revenue"))).cast(REVENUE_SUM).alias("completed_spent"),
+        F.sum(F.when(F.col("completed"), F.col("paid"))).cast(REVENUE_SUM).alias("completed_paid"),
     )
     zero = F.lit(0).cast(REVENUE_SUM)
-    out = joined.select(
+    out = customers.select("customer_id", "full_name").join(spend, "customer_id", "left").select(
         "customer_id",
         "full_name",
         F.coalesce(F.col("total_orders"), F.lit(0)).cast(T.LongType()).alias("total_orders"),
         "total_spent",
         "completed_spent",
-        "total_paid",
-        (F.coalesce(F.col("completed_spent"), zero) - F.coalesce(F.col("total_paid"), zero))
+        "completed_paid",
+        (F.coalesce(F.col("completed_spent"), zero) - F.coalesce(F.col("completed_paid"), zero))
         .cast(T.DecimalType(32, 2))
         .alias("shortfall"),
     )
@@ -426,6 +426,31 @@ def payment_trend(src_payments: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(customers: DataFrame, clean_orders: DataFrame) -> DataFrame:
+    """How many of the customers won in a month order again in each later one.
+
+    A customer belongs to the month of their first dated order. Months in which
+    none of a cohort ordered have no row."""
+    month = F.trunc("order_date", "month").alias("order_month")
+    dated = clean_orders.where(F.col("order_date").isNotNull()).select("customer_id", month).distinct()
+    active = dated.join(customers.select("customer_id"), "customer_id", "left_semi")
+    first = active.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    months = active.join(first, "customer_id").groupBy("cohort_month", "order_month").agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    # Every customer of a cohort orders in its first month.
+    size = F.max(F.when(F.col("order_month") == F.col("cohort_month"), F.col("active_customers")))
+    sized = months.withColumn("cohort_size", size.over(Window.partitionBy("cohort_month")))
+    return sized.select(
+        "cohort_month",
+        "order_month",
+        F.months_between("order_month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_size",
+        "active_customers",
+        percent(F.col("active_customers"), F.col("cohort_size")).cast(T.DecimalType(5, 2)).alias("retention_percent"),
+    )
+
+
 def retention(src_orders: DataFrame) -> DataFrame:
     """Ordering customers (NULL ids count as one), those with two or more
     orders, those with one, and the retained share."""

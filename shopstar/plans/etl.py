@@ -1,4 +1,4 @@
-"""The whole batch ETL: snapshot, check, clean, model, count.
+"""The whole batch ETL: snapshot, check, clean, model, report, count.
 
 ``run_etl`` runs the steps in order and stores every layer:
 
@@ -9,7 +9,8 @@
 * ``warehouse.dim_customers``, ``warehouse.dim_products`` - the dimensions,
   refused when their key is NULL or repeated;
 * ``warehouse.fact_orders`` - the fact with its missing-payment flag, written
-  in one write.
+  in one write;
+* ``reports.<name>`` - the business reports, read from the stored warehouse.
 
 Each step reads the stored output of the step before it, so a lost executor
 recomputes from the last stored table rather than from the raw sources, and
@@ -22,12 +23,14 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.operators import cleaning, quality, warehouse
+from shopstar.plans import reports
+from shopstar.plans.reports import Warehouse
 from shopstar.sources.store import STAGING, WAREHOUSE, TableStore
 from shopstar.sources.tables import Sources
 
@@ -46,15 +49,6 @@ TABLE_ORDER = (
 )
 
 
-@dataclass
-class Warehouse:
-    """The star schema: two dimensions and the fact."""
-
-    customers: DataFrame
-    products: DataFrame
-    fact: DataFrame
-
-
 @dataclass
 class CleanTables:
     customers: DataFrame
@@ -75,17 +69,38 @@ def clean_all(src: Sources) -> CleanTables:
     )
 
 
-def build_warehouse(clean: CleanTables) -> Warehouse:
-    """Dimensions (key-checked now) and the fact, as lazy DataFrames."""
-    return Warehouse(
-        customers=warehouse.dim_customers(clean.customers),
-        products=warehouse.dim_products(clean.products),
-        fact=warehouse.fact_orders(clean.orders, clean.payments, clean.products),
-    )
+class UnstoredWarehouse:
+    """The star schema over clean tables. Each part is planned, and a
+    dimension's key checked, when it is first read."""
 
+    def __init__(self, clean: CleanTables):
+        self.clean = clean
 
-def warehouse_from_sources(src: Sources) -> Warehouse:
-    return build_warehouse(clean_all(src))
+    @cached_property
+    def customers(self) -> DataFrame:
+        return warehouse.dim_customers(self.clean.customers)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return warehouse.dim_products(self.clean.products)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return warehouse.fact_orders(self.clean.orders, self.clean.payments, self.clean.products)
+
+
+def warehouse_from_sources(src: Sources) -> UnstoredWarehouse:
+    return UnstoredWarehouse(clean_all(src))
+
+
+def store_warehouse(store: TableStore, clean: CleanTables) -> Warehouse:
+    """Both dimensions and the fact as stored tables."""
+    built = UnstoredWarehouse(clean)
+    return Warehouse(
+        customers=store.write(built.customers, WAREHOUSE, "dim_customers"),
+        products=store.write(built.products, WAREHOUSE, "dim_products"),
+        fact=store.write(built.fact, WAREHOUSE, "fact_orders"),
+    )
 
 
 @dataclass
@@ -93,6 +108,7 @@ class EtlResult:
     tables: dict[str, DataFrame]
     checks: dict[str, DataFrame]
     warehouse: Warehouse
+    reports: dict[str, DataFrame]
     as_of: dt.date
     store: TableStore
     extras: dict[str, DataFrame] = field(default_factory=dict)
@@ -127,16 +143,13 @@ def run_etl(spark: SparkSession, src: Sources, store: TableStore, as_of: dt.date
         stored_clean[name] = tables[f"{name}_clean"] = store.write(df, STAGING, f"{name}_clean")
     clean = CleanTables(**stored_clean)
 
-    warehouse.require_unique_key(clean.customers, "customer_id", "dim_customers")
-    warehouse.require_unique_key(clean.products, "product_id", "dim_products")
-    dims_c = tables["dim_customers"] = store.write(clean.customers, WAREHOUSE, "dim_customers")
-    dims_p = tables["dim_products"] = store.write(clean.products, WAREHOUSE, "dim_products")
-    fact = warehouse.fact_orders(clean.orders, clean.payments, clean.products)
-    fact = tables["fact_orders"] = store.write(fact, WAREHOUSE, "fact_orders")
+    stored = store_warehouse(store, clean)
+    tables |= {"dim_customers": stored.customers, "dim_products": stored.products, "fact_orders": stored.fact}
     return EtlResult(
         tables=tables,
         checks=checks,
-        warehouse=Warehouse(customers=dims_c, products=dims_p, fact=fact),
+        warehouse=stored,
+        reports=reports.publish(store, stored, raw_src),
         as_of=as_of,
         store=store,
         extras={"quality_scorecard": scorecard},

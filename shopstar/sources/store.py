@@ -22,6 +22,7 @@ from shopstar.session import new_run_id, work_root
 SOURCE = "source"
 STAGING = "staging"
 WAREHOUSE = "warehouse"
+REPORTS = "reports"
 LAYERS = (SOURCE, STAGING, WAREHOUSE)
 
 

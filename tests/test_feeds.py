@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from shopstar import jobs
+from shopstar import jobs, schemas
 from shopstar.operators import feeds
 from shopstar.plans import load
 from shopstar.sources.store import TableStore
@@ -167,9 +167,9 @@ def test_create_and_load_counts_and_rerun(spark, folder, expected):
         mine = [j for j in judged if j["feed"] == feed]
         ok = sum(j["accepted"] for j in mine)
         want[(feed, ok, len(mine) - ok)] += 1
-    first = rows_of(jobs.create_and_load(spark, data_dir(folder)))
+    first = rows_of(jobs.create_and_load(spark, data_dir(folder), strict=False))
     assert_same_rows(first, want, "create_and_load")
-    assert rows_of(jobs.create_and_load(spark, data_dir(folder))) == first
+    assert rows_of(jobs.create_and_load(spark, data_dir(folder), strict=False)) == first
     customers = spark.table("source.shop_customers")
     assert customers.count() == want_count(want, "customers")
 
@@ -238,3 +238,19 @@ def test_edge_fields(spark):
            for r in feeds.line_verdicts(feeds.ingest(lines)).collect()}
     assert got == {(j["file_name"], j["line_no"]): (j["row_id"], j["accepted"], j["reason"]) for j in want}
     assert got[("o.csv", 7)][0] == 5  # the empty line 6 takes no number
+
+
+def test_strict_single_feed_load_checks_parents(spark, tmp_path):
+    # Made-up files: the second order names no customer.
+    header = {t.name: t.header for t in schemas.TABLES}
+    lines = [
+        ("c.csv", 1, "customers", header["customers"]), ("c.csv", 2, "customers", "Ana,a@example.com,Oslo,2024-01-01"),
+        ("p.csv", 1, "products", header["products"]), ("p.csv", 2, "products", "Lamp,home,10.00"),
+        ("o.csv", 1, "orders", header["orders"]), ("o.csv", 2, "orders", "1,1,2,2024-01-02,completed"),
+    ]
+    valid = spark.createDataFrame(lines, schemas.FEED_LINES_SCHEMA)
+    orders = schemas.BY_NAME["orders"]
+    assert load.load_one_feed(TableStore(spark, str(tmp_path / "a")), valid, orders).count() == 1
+    orphan = spark.createDataFrame([*lines, ("o.csv", 3, "orders", "2,1,2,2024-01-02,completed")], valid.schema)
+    with pytest.raises(load.LoadRejected, match="customer_id=2"):
+        load.load_one_feed(TableStore(spark, str(tmp_path / "b")), orphan, orders)

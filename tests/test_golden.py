@@ -87,7 +87,7 @@ REPORTS = [
     ("customer_spending", ["customer_id", "total_orders", "total_spent"],
      [(1, 3, M("50.00")), (2, 1, M("50.00")), (3, 1, None), (4, 0, None), (5, 0, None)]),
     ("customer_lifetime_payments",
-     ["customer_id", "total_orders", "total_spent", "completed_spent", "total_paid", "shortfall"],
+     ["customer_id", "total_orders", "total_spent", "completed_spent", "completed_paid", "shortfall"],
      [(1, 2, M("30.00"), M("20.00"), M("20.00"), M("0.00")), (2, 1, M("50.00"), M("50.00"), None, M("50.00")),
       (3, 1, None, None, M("5.00"), M("-5.00")), (4, 0, None, None, None, M("0.00")),
       (5, 0, None, None, None, M("0.00"))]),

@@ -34,7 +34,15 @@ def test_fact_scan_reads_only_needed_columns_with_pushed_filters(spark):
     assert "ReadSchema: struct<order_id:bigint,amount:decimal(10,2)>" in plan
 
 
-def test_top_customers_limits_rows_before_the_single_partition_rank(spark):
-    plan = plan_text(jobs.top_customers(spark, data_dir("sf0.001")))
-    physical = plan.split("\n\n")[0]
-    assert physical.count("WindowGroupLimit") == 2, physical
+def test_top_customers_ranks_only_the_highest_rows(spark):
+    physical = plan_text(jobs.top_customers(spark, data_dir("sf0.001"))).split("\n\n")[0]
+    tree = physical.splitlines()
+    window = next(i for i, line in enumerate(tree) if " Window (" in line)
+    assert any("TakeOrderedAndProject" in line for line in tree[window + 1 : window + 4]), physical
+
+
+def test_a_report_on_the_fact_alone_reads_no_customers(spark):
+    assert "shop_customers" not in plan_text(jobs.monthly_trend(spark, data_dir("sf0.001")))
+    before = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
+    jobs.monthly_trend(spark, data_dir("sf0.001"))  # no key is checked either
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(None) == before
