@@ -16,12 +16,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstar.llm.storage import map_texts
+
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
 #: Training documents per language.
 SAMPLE = 2_000
 BLOCK = 1 << 20  #: bytes hashed at a time
-SCHEMA = "doc_id long, lang_pred string, score double, ambiguous boolean"
+COLUMNS = "lang_pred string, score double, ambiguous boolean"
 
 
 def _has_letter(text: str) -> bool:
@@ -128,4 +130,4 @@ def predict(documents: DataFrame, model: Model) -> DataFrame:
             found = pd.DataFrame(rows, columns=["lang_pred", "score", "ambiguous"])
             yield found.assign(doc_id=batch["doc_id"].array)
 
-    return documents.select("doc_id", "text").mapInPandas(judged, SCHEMA)
+    return map_texts(documents, judged, COLUMNS)

@@ -23,14 +23,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstar.llm.storage import stored
+from shopstar.llm.storage import map_texts, stored
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 RANKS = "byte_bpe_50k.tiktoken"
 #: The split into pre-tokens that belongs to the vocabulary.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PIECES = "piece int, start long, length long, ids binary"
 ROWS_A_SHARE = 10_000
 
 
@@ -59,15 +59,14 @@ def tokenize(documents: DataFrame, capacity: int = CAPACITY, folder: str | None
             n = len(ids) // 4
             cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
             out += [(doc, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
-        return pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
+        return pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["doc_id"] = batch["doc_id"].astype("Int64")
             for at in range(0, len(batch), 500):
                 yield pieces_of(batch.iloc[at : at + 500])
 
-    return documents.select("doc_id", "text").mapInPandas(run, PIECES)
+    return map_texts(documents, run, PIECES)
 
 
 class Bins(NamedTuple):

@@ -19,6 +19,8 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from shopstar.llm.storage import map_texts
+
 #: Kinds of secrets in report order: pattern, group that holds the secret, its least length.
 KINDS = {
     "assign": (
@@ -34,7 +36,7 @@ KINDS = {
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-SCHEMA = "doc_id long, spans array<struct<kind:string,start:int,end:int,layer:string>>"
+COLUMNS = "spans array<struct<kind:string,start:int,end:int,layer:string>>"
 
 
 class Layer(NamedTuple):
@@ -155,4 +157,4 @@ def scan(documents: DataFrame) -> DataFrame:
             ]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
 
-    return documents.select("doc_id", "text").mapInPandas(scanned, SCHEMA)
+    return map_texts(documents, scanned, COLUMNS)

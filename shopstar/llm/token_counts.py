@@ -16,6 +16,8 @@ from functools import cache
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from shopstar.llm.storage import map_texts
+
 PIECES = "piece_bpe_32k.model"
 WORD_START = "▁"
 #: Log probability of each byte of a character without a piece.
@@ -95,4 +97,4 @@ def count_tokens(documents: DataFrame, folder: str | None = None) -> DataFrame:
                 sums = [sum(map(trie.counts.__getitem__, w)) for w in words]
                 yield pd.DataFrame({"doc_id": rows["doc_id"], "n_words": [*map(len, words)], "n_tokens": sums})
 
-    return documents.select("doc_id", "text").mapInPandas(counted, "doc_id long, n_words long, n_tokens long")
+    return map_texts(documents, counted, "n_words long, n_tokens long")

@@ -8,7 +8,9 @@ from collections import Counter
 
 import pytest
 
-from shopstar.llm import language_id, quality_rules, secret_scan, token_counts
+from pyspark.sql import functions as F
+
+from shopstar.llm import language_id, packing, quality_rules, secret_scan, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, words string, n_words long, spans string"
 WORDS = "the cat sat on the mat and the cat sat on the hat\n"
@@ -116,3 +118,11 @@ def test_languages_of_held_out_texts(spark):
 @pytest.mark.parametrize("n", [2, 4, 7, 40])
 def test_codewords_differ(n):
     assert len({tuple(c) for c in language_id.codewords(n)}) == n
+
+
+def test_large_ids_stay_exact_beside_a_null(spark):
+    ids = {None, 2**53 + 1, 2**62 + 3}
+    rows = spark.createDataFrame([(i, "le monde", "fr") for i in ids], "doc_id long, text string, lang string").coalesce(1)
+    model = language_id.fit(rows, F.lit(True))
+    results = [secret_scan.scan(rows), language_id.predict(rows, model), token_counts.count_tokens(rows), packing.tokenize(rows)]
+    assert [{r.doc_id for r in found.collect()} for found in results] == [ids] * 4
