@@ -106,9 +106,32 @@ REPORTS = [
      [(1, D(2024, 1, 5), D(2024, 1, 10), 5), (3, D(2024, 2, 1), D(2024, 2, 1), 0),
       (2, D(2024, 1, 20), D(2024, 1, 15), -5)]),
     ("status_share", None, [("home", "completed", 3, M("75.00")), ("home", "returned", 1, M("25.00"))]),
+    ("cleaning_drop_counts", None, [("customers", 5, 5, 0), ("products", 4, 3, 1), ("orders", 8, 6, 2), ("payments", 5, 4, 1)]),
+    ("primary_key_violations", None, []),
+    ("foreign_key_violations", None, [("shop_orders", "customer_id", 9, 2), ("shop_orders", "product_id", 8, 2),
+                                      ("shop_payments", "order_id", 99, 1)]),
+    ("length_violations", None, []),
+    ("late_payments", None, [(None, 1, M("5.00"), 75 * 365 + 19 - 31)]),
+    ("cohort_retention", None, [(D(2024, 1, 1), D(2024, 1, 1), 0, 2, 2, M("100.00")),
+                                (D(2024, 1, 1), D(2024, 4, 1), 3, 2, 1, M("50.00")),
+                                (D(2024, 2, 1), D(2024, 2, 1), 0, 1, 1, M("100.00"))]),
+    ("customer_360", ["customer_id", "total_orders", "total_spent", "days_to_first_order", "spend_quartile", "is_repeat"],
+     [(1, 3, M("50.00"), 5, 1, True), (2, 1, M("50.00"), -5, 1, False), (3, 1, M("0.00"), 0, 2, False),
+      (4, 0, M("0.00"), None, 3, False), (5, 0, M("0.00"), None, 4, False)]),
 ]
 
 
 @pytest.mark.parametrize("name, columns, want", REPORTS, ids=[r[0] for r in REPORTS])
 def test_reports(spark, root, name, columns, want):
     assert rows(getattr(jobs, name)(spark, root), columns) == Counter(want)
+
+
+def test_scorecard_counts_what_each_check_finds(spark, root):
+    counts = {r["check_name"]: r["findings"] for r in jobs.quality_scorecard(spark, root, as_of=AS_OF).collect()}
+    assert counts == {
+        "null_customers": 2, "null_orders": 3, "null_payments": 2,
+        "duplicate_emails": 1, "duplicate_products": 1, "duplicate_orders": 1, "duplicate_payments": 1,
+        "invalid_quantities": 2, "invalid_prices": 1, "invalid_amounts": 1,
+        "orders_without_customer": 2, "orders_without_product": 3, "payments_without_order": 1,
+        "payments_before_order": 1, "future_orders": 2, "future_payments": 1, "future_signups": 1,
+    }
