@@ -9,20 +9,19 @@ batch that brings the order. After any sequence of batches the stored fact is
 exactly ``fact_orders`` over everything received, however the input was cut.
 
 Storage. The state is three tables - the clean orders and clean payments
-received so far, and the fact - each split into ``buckets`` folders by
-``pmod(order_id div block_size, buckets)``; NULL ids go to bucket 0. Ids of
-recent orders are close together, so a batch of new orders and of payments
-for recent orders touches few buckets, while the number of folders stays
-bounded whatever the id range. A batch rewrites only the buckets it touches,
-into a version folder of its own::
-
-    <root>/versions/<batch>-<attempt>/{orders,payments,fact}/bucket=<b>/
+received so far, and the fact - each with one folder per block of
+``block_size`` consecutive order ids; rows without an id have a block of their
+own. New orders get new ids and so new blocks, and payments mostly belong to
+recent orders: a batch rewrites the few blocks that it names, whose size does
+not grow with history, into a version of its own::
+
+    <root>/{orders,payments,fact}/version=<batch>-<attempt>/block=<block>/
     <root>/commits/batch=<batch>/          one single-file manifest
 
-The manifest lists, for every bucket, the version folder holding it. It is
+The manifest lists, for every table and block, the version holding it. It is
 written last, as one file, so the job commit that moves it into place is the
 batch's commit: a batch that stops before it leaves only an unreferenced
-version folder, and readers and the next run see the state of the batch
+version, and readers and the next run see the state of the batch
 before. On start the highest committed batch is read back; ``apply`` skips a
 batch number already committed, so rerunning the whole sequence resumes at
 the first batch not applied. The same holds when a stream's ``foreachBatch``
@@ -32,15 +31,16 @@ the orders and the payments.
 
 Each step writes a table and the next reads it back, so a lost executor
 recomputes from stored files and no lineage grows from batch to batch.
-Copy-on-write of whole buckets is the cost of plain Parquet: a batch that
-touches every bucket rewrites the whole state, so size ``buckets`` and
-``block_size`` for the batch pattern.
+Whole blocks are rewritten, which is the cost of plain Parquet. Smaller blocks
+make small batches cheaper, but payments that name orders which never existed
+open blocks of their own: with ids strewn over a wide range, many small blocks
+cost more than they save.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,16 +51,18 @@ from shopstar import schemas
 from shopstar.operators import cleaning, warehouse
 from shopstar.session import new_run_id
 
-MANIFEST_SCHEMA = T.StructType(
-    [T.StructField("bucket", T.IntegerType()), T.StructField("version", T.StringType())]
-)
+TABLES = ("orders", "payments", "fact")
+MANIFEST_SCHEMA = "table string, block long, version string"
+#: Block of the rows without an order id.
+NO_ID = -1
+
+#: Version per table and block.
+Manifest = dict[tuple[str, int], str]
 
 
-def bucket_of(order_id: Column, buckets: int, block_size: int) -> Column:
-    """The storage bucket of an order id: blocks of ``block_size`` consecutive
-    ids, spread over ``buckets`` folders; NULL ids in bucket 0."""
-    block = F.floor(order_id.cast("long") / F.lit(block_size))
-    return F.coalesce(F.pmod(block, F.lit(buckets)), F.lit(0)).cast(T.IntegerType())
+def block_of(order_id: Column, block_size: int) -> Column:
+    """The storage block of an order id: ``block_size`` consecutive ids."""
+    return F.coalesce(F.floor(order_id.cast("long") / F.lit(block_size)), F.lit(NO_ID)).cast("long")
 
 
 @dataclass
@@ -71,9 +73,7 @@ class FactMerge:
     spark: SparkSession
     root: str
     products: DataFrame
-    buckets: int = 64
-    block_size: int = 100_000
-    attempt: str = field(default_factory=new_run_id)
+    block_size: int = 100_000_000
 
     def __post_init__(self) -> None:
         self.create()
@@ -87,7 +87,7 @@ class FactMerge:
             base = schemas.PAYMENTS.schema
         else:
             base = self._fact_schema
-        return T.StructType(list(base.fields) + [T.StructField("bucket", T.IntegerType())])
+        return T.StructType(list(base.fields)).add("version", "string").add("block", "long")
 
     @cached_property
     def _fact_schema(self) -> T.StructType:
@@ -98,11 +98,11 @@ class FactMerge:
     def _commits(self) -> str:
         return f"{self.root.rstrip('/')}/commits"
 
-    def _version_path(self, version: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/versions/{version}/{table}"
+    def _table_path(self, table: str) -> str:
+        return f"{self.root.rstrip('/')}/{table}"
 
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", bucket_of(F.col("order_id"), self.buckets, self.block_size))
+    def _with_block(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("block", block_of(F.col("order_id"), self.block_size))
 
     # ------------------------------------------------------------ commits
 
@@ -114,38 +114,30 @@ class FactMerge:
         return self
 
     def _manifests(self) -> DataFrame:
-        schema = T.StructType(list(MANIFEST_SCHEMA.fields) + [T.StructField("batch", T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(self._commits())
+        return self.spark.read.schema(f"{MANIFEST_SCHEMA}, batch int").parquet(self._commits())
 
     def last_applied(self) -> int:
         """The highest committed batch number, -1 before the first."""
         return self._manifests().agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
 
-    def _manifest(self, batch: int) -> dict[int, str]:
-        """Bucket -> version folder after ``batch``; at most ``buckets`` rows."""
-        rows = self._manifests().filter(F.col("batch") == batch).select("bucket", "version").collect()
-        return {r["bucket"]: r["version"] for r in rows}
+    def _manifest(self, batch: int) -> Manifest:
+        """Where every block is after ``batch``."""
+        rows = self._manifests().filter(F.col("batch") == batch).select("table", "block", "version").collect()
+        return {(r["table"], r["block"]): r["version"] for r in rows}
 
     # -------------------------------------------------------------- reads
 
-    def _read(self, table: str, manifest: dict[int, str], only: set[int] | None = None) -> DataFrame:
-        """The stored ``table`` for the manifest's buckets (or ``only`` those),
-        one partition-pruned scan per version folder."""
-        by_version: dict[str, list[int]] = {}
-        for bucket, version in manifest.items():
-            if only is None or bucket in only:
-                by_version.setdefault(version, []).append(bucket)
-        schema = self._schema(table)
-        parts = [
-            self.spark.read.schema(schema).parquet(self._version_path(v, table)).filter(F.col("bucket").isin(bs))
-            for v, bs in sorted(by_version.items())
+    def _read(self, table: str, manifest: Manifest, only: set[int] | None = None) -> DataFrame:
+        """The manifest's blocks of ``table``, or ``only`` those, in one scan of just their folders."""
+        base, schema = self._table_path(table), self._schema(table)
+        paths = [
+            f"{base}/version={version}/block={block}"
+            for (name, block), version in sorted(manifest.items())
+            if name == table and (only is None or block in only)
         ]
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        if not paths:
+            return self.spark.createDataFrame([], schema).drop("version")
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).drop("version")
 
     def fact(self) -> DataFrame:
         """The merged fact after the last committed batch."""
@@ -162,22 +154,19 @@ class FactMerge:
             return False
         if batch != last + 1:
             raise ValueError(f"batch {batch} follows {last}; batches are merged in order")
-        version = f"{batch:08d}-{self.attempt}"
+        version = f"{batch:08d}-{new_run_id()}"
 
         # The batch's clean rows, stored once so the steps below read files.
-        new_orders = self._stage(cleaning.clean_orders(orders), version, "new_orders")
-        new_payments = self._stage(cleaning.clean_payments(payments), version, "new_payments")
+        new_orders = self._stage(cleaning.clean_orders(orders), version, "orders")
+        new_payments = self._stage(cleaning.clean_payments(payments), version, "payments")
 
-        touched_rows = new_orders.select("bucket").union(new_payments.select("bucket")).distinct().collect()
-        touched = {r["bucket"] for r in touched_rows}  # at most `buckets` values
-        manifest = self._manifest(last)
+        touched_rows = new_orders.select("block").union(new_payments.select("block")).distinct().collect()
+        touched = {r["block"] for r in touched_rows}
+        before = self._manifest(last)
 
-        orders_state = self._read("orders", manifest, touched).unionByName(new_orders)
-        payments_state = self._read("payments", manifest, touched).unionByName(new_payments)
-        self._write(orders_state, version, "orders")
-        self._write(payments_state, version, "payments")
-        orders_state = self._read("orders", {b: version for b in touched})
-        payments_state = self._read("payments", {b: version for b in touched})
+        written = self._write(self._read("orders", before, touched).unionByName(new_orders), version, "orders")
+        written |= self._write(self._read("payments", before, touched).unionByName(new_payments), version, "payments")
+        orders_state, payments_state = self._read("orders", written), self._read("payments", written)
 
         # Orders named by the batch; NULL ids match each other (null-safe).
         named = new_orders.select("order_id").union(new_payments.select("order_id")).distinct()
@@ -187,34 +176,35 @@ class FactMerge:
             return df.join(named_key, df["order_id"].eqNullSafe(named_key["named_id"]), how).select(df.columns)
 
         rebuilt = warehouse.fact_orders(
-            of_named(orders_state, "left_semi").drop("bucket"),
-            of_named(payments_state, "left_semi").drop("bucket"),
+            of_named(orders_state, "left_semi").drop("block"),
+            of_named(payments_state, "left_semi").drop("block"),
             self.products,
         )
-        kept = of_named(self._read("fact", manifest, touched), "left_anti")
-        self._write(kept.unionByName(self._bucket(rebuilt)), version, "fact")
+        kept = of_named(self._read("fact", before, touched), "left_anti")
+        written |= self._write(kept.unionByName(self._with_block(rebuilt)), version, "fact")
 
-        # The commit: one manifest file naming this version for the touched buckets.
+        # The commit: one manifest file naming this version for the blocks written.
         # It appears whole or not at all; a stopped attempt leaves an empty folder to append to.
-        manifest.update({b: version for b in touched})
-        rows = sorted(manifest.items())
+        rows = [(table, block, v) for (table, block), v in sorted((before | written).items())]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self._commits()}/batch={batch}"
         )
         return True
 
     def _stage(self, clean: DataFrame, version: str, table: str) -> DataFrame:
-        path = self._version_path(version, table)
-        self._bucket(clean).write.mode("errorifexists").parquet(path)
+        path = f"{self.root.rstrip('/')}/arrived/{version}/{table}"
+        self._with_block(clean).write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def _write(self, df: DataFrame, version: str, table: str) -> None:
-        # Rows of a bucket are shuffled together so each folder gets few
-        # files; the rebalance lets adaptive execution split a bucket that
+    def _write(self, df: DataFrame, version: str, table: str) -> Manifest:
+        """Stores ``df`` as ``version`` of its blocks and returns their entries for the manifest."""
+        # Rows of a block are shuffled together so each folder gets few
+        # files; the rebalance lets adaptive execution split a block that
         # one hot order id makes oversized.
-        df.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
-            self._version_path(version, table)
-        )
+        path = f"{self._table_path(table)}/version={version}"
+        df.hint("rebalance", "block").write.mode("errorifexists").partitionBy("block").parquet(path)
+        blocks = self.spark.read.schema(self._schema(table)).parquet(path).select("block").distinct().collect()
+        return {(table, r["block"]): version for r in blocks}
 
     def run(self, batches: Iterable[tuple[DataFrame, DataFrame]]) -> DataFrame:
         """Merge ``(orders, payments)`` batches numbered from 0, skipping the
