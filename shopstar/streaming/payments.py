@@ -9,9 +9,11 @@ running totals per method.
   carries a stable id (its file and row index), one aggregate per distinct
   value picks the smallest id as the batch's first copy, and a replay-safe
   log of the values seen in earlier batches says whether that first copy had
-  arrived before. The aggregate combines map-side, so a value with millions
-  of copies reaches the shuffle as one row per task, and the join back to the
-  rows meets each value once on the build side.
+  arrived before. Identical rows share their date, so the log is split by
+  payment year and a batch reads only the years that it holds. The aggregate
+  combines map-side, so a value with millions of copies reaches the shuffle as
+  one row per task, and the join back to the rows meets each value once on the
+  build side.
 * :func:`dedup_payments` is Spark's own streaming ``dropDuplicates`` on
   ``payment_id``: the state store remembers every id seen, so a copy is
   dropped however late it arrives, and the file sink's commit log makes the
@@ -45,6 +47,8 @@ CHECKED_SCHEMA = T.StructType(
 _LOGGED_SCHEMA = T.StructType(
     [*CHECKED_SCHEMA.fields, T.StructField("__file", T.StringType()), T.StructField("__row", T.LongType())]
 )
+YEAR = "year"
+_SEEN_SCHEMA = T.StructType([*schemas.PAYMENTS.schema.fields, T.StructField(YEAR, T.StringType())])
 
 
 def with_row_id(stream: DataFrame) -> DataFrame:
@@ -96,6 +100,10 @@ def mark_repeats(flagged: DataFrame, seen_before: DataFrame) -> tuple[DataFrame,
     return marked, new_values
 
 
+def payment_year() -> F.Column:
+    return F.coalesce(F.date_format("payment_date", "yyyy"), F.lit("none"))
+
+
 def is_bad() -> F.Column:
     return F.col("has_null") | F.col("non_positive") | F.col("future_dated") | F.col("is_repeat")
 
@@ -141,17 +149,21 @@ class PaymentChecks:
         base = self.out.rstrip("/")
         self.good = BatchLog(self.spark, f"{base}/good", _LOGGED_SCHEMA).create()
         self.quarantine = BatchLog(self.spark, f"{base}/quarantine", _LOGGED_SCHEMA).create()
-        self.seen = BatchLog(self.spark, f"{base}/seen", schemas.PAYMENTS.schema).create()
+        self.seen = BatchLog(self.spark, f"{base}/seen", _SEEN_SCHEMA, split_by=(YEAR,)).create()
+
+    def seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The values of earlier batches in the payment years of ``batch``."""
+        years = [r[YEAR] for r in batch.select(payment_year().alias(YEAR)).distinct().collect()]
+        return self.seen.read(before=batch_id).filter(F.col(YEAR).isin(years)).drop("batch_id", YEAR)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         flagged = payment_flags(batch, self.as_of)
-        seen_before = self.seen.read(before=batch_id).drop("batch_id")
-        marked, new_values = mark_repeats(flagged, seen_before)
+        marked, new_values = mark_repeats(flagged, self.seen_before(batch, batch_id))
         marked = marked.persist()
         self.good.append(marked.filter(~is_bad()), batch_id)
         self.quarantine.append(marked.filter(is_bad()), batch_id)
         marked.unpersist()
-        self.seen.append(new_values, batch_id)
+        self.seen.append(new_values.withColumn(YEAR, payment_year()), batch_id)
 
     def checked(self) -> DataFrame:
         """Every checked row so far, good and bad."""

@@ -81,6 +81,8 @@ class BatchLog:
     spark: SparkSession
     path: str
     schema: T.StructType
+    #: Columns of ``schema`` that split each batch into folders, for reads that filter on them.
+    split_by: tuple[str, ...] = ()
 
     @property
     def full_schema(self) -> T.StructType:
@@ -92,7 +94,7 @@ class BatchLog:
         """Make the folder exist, so reads before the first batch see an
         empty table with the right columns."""
         empty = self.spark.createDataFrame([], self.full_schema)
-        empty.write.mode("append").partitionBy(BATCH_ID, ATTEMPT).parquet(self.path)
+        empty.write.mode("append").partitionBy(BATCH_ID, ATTEMPT, *self.split_by).parquet(self.path)
         self._commit(self.spark.createDataFrame([], self._commit_schema))
         return self
 
@@ -100,7 +102,7 @@ class BatchLog:
         attempt = new_run_id()
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         tagged = out.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).withColumn(ATTEMPT, F.lit(attempt))
-        tagged.write.mode("append").partitionBy(BATCH_ID, ATTEMPT).parquet(self.path)
+        tagged.write.mode("append").partitionBy(BATCH_ID, ATTEMPT, *self.split_by).parquet(self.path)
         # Written last and in one file: an attempt counts only once all its rows are in place.
         self._commit(tagged.sparkSession.createDataFrame([(batch_id, attempt)], self._commit_schema))
 

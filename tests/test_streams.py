@@ -59,6 +59,25 @@ def test_payment_checks_route_and_flag(spark, tmp_path, payments_table):
     assert good.count() == sum(n for k, n in want.items() if not any(k[-4:]))
 
 
+def test_payment_checks_read_only_the_years_of_a_batch(spark, tmp_path):
+    def batch(*days):
+        rows = [(1, 1, day and dt.date.fromisoformat(day), Decimal(5), "card") for day in days]
+        landed = spark.createDataFrame(rows, schemas.PAYMENTS.schema)
+        return landed.selectExpr("*", "'file' __file", "monotonically_increasing_id() __row")
+
+    checks = payment_streams.PaymentChecks(spark, str(tmp_path), AS_OF)
+    checks.process(batch("2024-12-31", "2025-01-01", None), 0)
+    later = batch("2025-01-01", "2025-01-02")
+    seen = checks.seen_before(later, 1)
+    assert [str(r["payment_date"]) for r in seen.collect()] == ["2025-01-01"]
+    scans = [x for x in seen._jdf.queryExecution().executedPlan().toString().splitlines() if "/seen" in x]
+    assert any("PartitionFilters: [" in x and "2025" in x.split("PartitionFilters: [")[1].split("PushedFilters")[0] for x in scans)
+    checks.process(later, 1)
+    checks.process(batch(None), 2)
+    repeats = checks.checked().where("is_repeat").select("payment_date").collect()
+    assert sorted(str(r[0]) for r in repeats) == ["2025-01-01", "None"]
+
+
 def test_dedup_keeps_each_payment_once(spark, tmp_path, payments_table):
     out = str(tmp_path / "dedup")
     for _ in land_in_steps(payments_table, tmp_path / "landing", 4):
