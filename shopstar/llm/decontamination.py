@@ -4,8 +4,8 @@ Texts become templates: numbers, units and names give way to typed
 placeholders. Windows of template words are joined by hash, every window of
 the benchmark with every STRIDE-th of the documents, so a shared run of
 WINDOW + STRIDE - 1 words is always found. Each candidate is then laid over
-its question word by word; placeholders must stand for the same values
-throughout, as they do when a question is asked again with other ones.
+its question word by word; in each copy placeholders must stand for the same
+values throughout, as they do when a question is asked again with other ones.
 """
 
 from __future__ import annotations
@@ -57,24 +57,57 @@ def _windows(words: Column, stride: int) -> Column:
 
 
 def _laid_over(at: Column) -> Column:
-    """The question's words that the document repeats when its word ``at`` meets the question's first."""
-    return F.filter(
-        F.transform(
-            "asked",
-            lambda word, i: F.when(
-                (at + i >= 0) & (word == F.get("words", at + i)),
-                F.struct(i.alias("i"), word.alias("word"), F.get("asked_plain", i).alias("a"), F.get("plain", at + i).alias("b")),
-            ),
-        ),
-        lambda hit: hit.isNotNull(),
+    """For each word of the question, null unless the document repeats it when its word ``at`` meets the question's first.
+
+    A placeholder between words that differ meets others by chance, so its value tells nothing.
+    """
+
+    def met(i: Column) -> Column:
+        return F.coalesce(F.get("asked", i) == F.get("words", at + i), F.lit(False))
+
+    def value(word: Column, i: Column) -> Column:
+        tells = word.isin(NAME, NUMBER, UNIT) & (met(i - 1) | met(i + 1))
+        return F.struct(
+            F.when(tells, word).alias("word"),
+            F.when(tells, F.get("asked_plain", i)).alias("a"),
+            F.when(tells, F.get("plain", at + i)).alias("b"),
+        )
+
+    return F.transform("asked", lambda word, i: F.when(met(i), value(word, i)))
+
+
+def _values(copy: Column) -> Column:
+    return F.array_distinct(F.filter(copy, lambda m: m["word"].isNotNull()))
+
+
+def _one_each(copy: Column) -> Column:
+    """Whether each value of the question has one counterpart."""
+    values = _values(copy)
+    return F.size(values) == F.size(F.array_distinct(F.transform(values, lambda v: F.struct(v["word"], v["a"]))))
+
+
+def _completed(place: Column, places: Column) -> Column:
+    """The copy at ``place`` with the words it lacks taken from the nearest places whose values agree.
+
+    Words lost or added in between move the rest of a question, so its parts lie at several places.
+    """
+    by_distance = F.array_sort(
+        F.transform(places, lambda p: F.struct(F.abs(p["at"] - place["at"]).alias("far"), p["at"].alias("at"), p["copy"].alias("copy")))
     )
 
+    def add(copy: Column, other: Column) -> Column:
+        both = F.zip_with(copy, other["copy"], lambda x, y: F.coalesce(x, y))
+        return F.when(_one_each(both), both).otherwise(copy)
+
+    return F.aggregate(by_distance, place["copy"], add)
+
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``doc_id``, ``item_id``, ``coverage`` and ``changed_values`` of each question found in a document.
 
-    A question counts as found if a document holds ``min_coverage`` of its
-    words in place, and each value of the question has one counterpart. Null
+    A question counts as found if a document holds a copy with ``min_coverage``
+    of its words in place, in which each value of the question has one
+    counterpart. The fullest copy is reported, an unchanged one first. Null
     texts and ids hold nothing, questions shorter than WINDOW words are too
     short to tell, and repeated rows report once. Other columns are ignored.
     """
@@ -97,16 +130,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
     laid = (
         places.join(texts, "doc_id")
         .join(items, "item_id")
-        .select("doc_id", "item_id", F.size("asked").alias("n"), _laid_over(F.col("at")).alias("hits"))
-    )
-    # Words lost or added in between move the rest of a question: its parts are put together.
-    whole = laid.groupBy("doc_id", "item_id", "n").agg(F.flatten(F.collect_set("hits")).alias("hits"))
-    held = F.size(F.array_distinct(F.col("hits.i"))) / F.col("n")
-    slots = F.filter("hits", lambda h: h["word"].isin(NAME, NUMBER, UNIT))
-    values = F.transform(slots, lambda h: F.struct(h["word"], h["a"], h["b"]))
-    judged = whole.select("doc_id", "item_id", held.alias("coverage"), F.array_distinct(values).alias("values"))
-    one_each = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: F.struct(v["word"], v["a"]))))
-    changed = F.exists("values", lambda v: v["a"] != v["b"])
-    return judged.where((F.col("coverage") >= min_coverage) & one_each).select(
-        "doc_id", "item_id", "coverage", changed.alias("changed_values")
+        .select("doc_id", "item_id", F.struct("at", _laid_over(F.col("at")).alias("copy")).alias("place"))
     )
+    # A document can ask a question several times with different values: each copy is judged on its own.
+    whole = laid.groupBy("doc_id", "item_id").agg(F.collect_set("place").alias("places"))
+    agreeing = F.filter("places", lambda p: _one_each(p["copy"]))
+    copies = whole.select("doc_id", "item_id", F.explode(F.transform(agreeing, lambda p: _completed(p, F.col("places")))).alias("copy"))
+    held = F.size(F.filter("copy", lambda m: m.isNotNull())) / F.size("copy")
+    same = ~F.exists(_values(F.col("copy")), lambda v: v["a"] != v["b"])
+    judged = copies.select("doc_id", "item_id", F.struct(held.alias("coverage"), same.alias("same")).alias("found"))
+    best = judged.where(F.col("found.coverage") >= min_coverage).groupBy("doc_id", "item_id").agg(F.max("found").alias("found"))
+    return best.select("doc_id", "item_id", "found.coverage", (~F.col("found.same")).alias("changed_values"))

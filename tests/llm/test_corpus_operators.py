@@ -81,6 +81,17 @@ def test_benchmark_leaks_with_other_values(spark):
     assert found == {(0, 7, False), (1, 7, True)}
 
 
+def test_benchmark_copies_are_judged_one_by_one(spark):
+    rng = random.Random(4)
+    ask = "a farmer sells {} red apples at the old market and later {} red apples at the old market for {} coins each".format
+    items = spark.createDataFrame([(1, ask(3, 4, 5))], "item_id long, text string")
+    both = [" ".join([*words(rng, i), ask(3, 4, 5), *words(rng, 9), ask(30, 40, 30), "end"]) for i in range(6)]
+    moved = ask(6, 7, 8).replace("and later", "and then much later")
+    rows = [(i, t, "s", "en") for i, t in enumerate([*both, moved, ask(6, 7, 8), ask(6, 7, 8).replace("farmer", "man")])]
+    found = {r.doc_id: r.changed_values for r in decontamination.find_leaks(table(spark, rows), items).collect()}
+    assert found == {**dict.fromkeys(range(6), False), 6: True, 7: True, 8: True}
+
+
 def test_quality_follows_text_and_site(spark):
     rng = random.Random(2)
     good = [(i, " ".join(words(rng, 40)), "s", "en") for i in range(200)]
