@@ -1,11 +1,11 @@
 """Finds benchmark questions in documents, re-parameterised ones included.
 
 Texts become templates: numbers, units and names give way to typed
-placeholders. Windows of template words are joined by hash, every window of
-the benchmark with every STRIDE-th of the documents, so a shared run of
-WINDOW + STRIDE - 1 words is always found. Each candidate is then laid over
-its question word by word; in each copy placeholders must stand for the same
-values throughout, as they do when a question is asked again with other ones.
+placeholders. Every window of template words of the documents is looked up by
+hash among those of the benchmark, so a shared run of WINDOW words is always
+found. Each candidate is then laid over its question word by word; in each copy
+placeholders must stand for the same values throughout, as they do when a
+question is asked again with other ones.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstar.llm.storage import join_measured, stored
 
-WINDOW, STRIDE = 6, 6
+WINDOW = 6
 #: Share of a question's words that a document must hold.
 MIN_COVERAGE = 0.6
 #: Placeholders, from the private use area so that they meet no word.
@@ -45,15 +45,12 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(text), SEPARATORS)
 
 
-def _windows(words: Column, stride: int) -> Column:
-    """Hashes of the windows that start at every ``stride``-th word, with their starts."""
+def _windows(texts: DataFrame, key: str, words: str) -> DataFrame:
+    """``key``, ``hash`` and start ``at`` of every window of ``words``."""
     last = F.size(words) - WINDOW
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-
-    def window(at: Column) -> Column:
-        return F.struct(F.xxhash64(*[F.get(words, at + i) for i in range(WINDOW)]).alias("hash"), at.alias("at"))
-
-    return F.transform(starts, window)
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    window = [F.get(words, F.col("at") + i) for i in range(WINDOW)]
+    return texts.select(key, words, F.explode(starts).alias("at")).select(key, F.xxhash64(*window).alias("hash"), "at")
 
 
 def _laid_over(at: Column) -> Column:
@@ -116,13 +113,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
     text = F.regexp_replace("text", f"^{SEPARATORS}|{SEPARATORS}$", "")
     items = items.select("item_id", template_words(text).alias("asked"), plain_words(text).alias("asked_plain"))
     items = stored(items, "benchmark_templates")
-    asked = items.select("item_id", F.explode(_windows(F.col("asked"), 1)).alias("w"))
     # The window's start in each question; questions that share a window stay together.
-    asked = stored(asked.select(F.col("w.hash").alias("hash"), "item_id", F.col("w.at").alias("item_at")), "benchmark_windows")
+    asked = stored(_windows(items, "item_id", "asked").withColumnRenamed("at", "item_at"), "benchmark_windows")
     known = documents.where("doc_id is not null and text is not null")
     words = known.select("doc_id", template_words(F.col("text")).alias("words"))
-    windows = words.select("doc_id", F.explode(_windows(F.col("words"), STRIDE)).alias("w"))
-    hits = join_measured(windows.select("doc_id", F.col("w.hash").alias("hash"), F.col("w.at").alias("at")), asked, ["hash"])
+    hits = join_measured(_windows(words, "doc_id", "words"), asked, ["hash"])
     places = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at")).distinct()
     places = stored(places, "benchmark_places")
     texts = join_measured(known.select("doc_id", "text"), stored(places.select("doc_id").distinct(), "benchmark_documents"), ["doc_id"])

@@ -92,6 +92,16 @@ def test_benchmark_copies_are_judged_one_by_one(spark):
     assert found == {**dict.fromkeys(range(6), False), 6: True, 7: True, 8: True}
 
 
+def test_short_benchmark_questions_are_found_anywhere(spark):
+    rng = random.Random(5)
+    asked = {n: " ".join(f"{letter}{b}" for b in "qrstuvwxyz"[:n]) for n, letter in ((6, "a"), (8, "b"), (10, "c"))}
+    items = spark.createDataFrame(list(asked.items()), "item_id long, text string")
+    fill = [f"{a}{b}" for a in "klmnop" for b in "klmnop"]
+    rows = [(10 * n + i, " ".join([*rng.choices(fill, k=i), t, *rng.choices(fill, k=9)]), "s", "en") for n, t in asked.items() for i in range(6)]
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, rows), items).collect()}
+    assert found == {(10 * n + i, n) for n in asked for i in range(6)}
+
+
 def test_quality_follows_text_and_site(spark):
     rng = random.Random(2)
     good = [(i, " ".join(words(rng, 40)), "s", "en") for i in range(200)]
