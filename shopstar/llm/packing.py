@@ -15,7 +15,7 @@ import os
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,8 @@ from shopstar.llm.storage import map_texts, stored
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 RANKS = "byte_bpe_50k.tiktoken"
+#: Texts that the vocabulary holds as one token beside the ranked ones.
+SPECIAL = {"<|endoftext|>": 50256}
 #: The split into pre-tokens that belongs to the vocabulary.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "piece int, start long, length long, ids binary"
@@ -41,7 +43,7 @@ def encoder(folder: str | None = None):
 
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def tokenize(documents: DataFrame, capacity: int = CAPACITY, folder: str | None = None) -> DataFrame:
@@ -53,7 +55,7 @@ def tokenize(documents: DataFrame, capacity: int = CAPACITY, folder: str | None
     """
 
     def pieces_of(rows: pd.DataFrame) -> pd.DataFrame:
-        encode, out = encoder(folder).encode_ordinary, []
+        encode, out = partial(encoder(folder).encode, allowed_special="all"), []
         for doc, text in zip(rows["doc_id"].array, rows["text"], strict=True):
             ids = np.array([*encode(text or ""), END_OF_DOCUMENT], "<u4").tobytes()
             n = len(ids) // 4

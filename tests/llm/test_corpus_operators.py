@@ -128,12 +128,11 @@ def test_lengths_pack_whole_and_tight():
 
 
 def test_packed_sequences_round_trip(spark):
-    texts = ["", None, "Hello, world!  Two  spaces\n\n é ☃ <|endoftext|>", "word " * 3000, *["short text"] * 40]
+    texts = ["", None, "Hello, world!  Two  spaces\n\n é ☃ <|endoftext|>", "a<|endoftext|> b <|endoftext|", "word " * 3000, *["short text"] * 40]
     documents = table(spark, [(i, t, "s", "en") for i, t in enumerate(texts)])
     pieces = packing.tokenize(documents).cache()
     placed = packing.pack(pieces).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for r in sorted(placed, key=lambda r: (r.doc_id, r.piece)):
         assert r.start == len(by_document[r.doc_id])
