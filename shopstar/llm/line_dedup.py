@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shopstar.llm.storage import join_measured, stored
 
-MIN_SITES = 10
+#: Plain copies of a document seldom reach so many sites. Boilerplate does, even if one site holds most of its copies.
+MIN_SITES = 5
 SKETCH_BITS = 10
 #: Relative error within which an estimate is not trusted: over four standard errors at SKETCH_BITS.
 MARGIN = 0.15

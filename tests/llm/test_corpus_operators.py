@@ -65,11 +65,19 @@ def test_long_words_and_texts_hash_alike():
 def test_widespread_lines_stay_once(spark):
     rows = [(i, f"own {i}\n shared by all \nalso {i}", f"site{i % 12}", "en") for i in range(24)]
     rows += [(100 + i, "on few\nsites", f"site{i % 9}", "en") for i in range(30)] + [(200, None, None, None), (201, "", "a", "b")]
-    kept = {r.doc_id: r.text for r in line_dedup.remove_widespread(table(spark, rows)).collect()}
+    kept = {r.doc_id: r.text for r in line_dedup.remove_widespread(table(spark, rows), min_sites=10).collect()}
     expected = {i: t if i in (0, 200) or i > 99 else f"own {i}\nalso {i}" for i, t, *_ in rows}
     assert kept == expected
 
 
+def test_boilerplate_of_a_hot_site_is_removed(spark):
+    sites = ["hot"] * 14 + [f"site{i}" for i in range(6)]
+    rows = [(i, f"own {i}\nshared passage", site, "en") for i, site in enumerate(sites)]
+    rows += [(100 + i, f"own {i}\ncopied passage", f"site{i % 4}", "en") for i in range(20)]
+    kept = {r.doc_id: r.text for r in line_dedup.remove_widespread(table(spark, rows)).collect()}
+    assert kept == {i: f"own {i}" if 0 < i < 100 else t for i, t, *_ in rows}
+
+
 def test_benchmark_leaks_with_other_values(spark):
     rng = random.Random(1)
     ask = "If {} buys {} kg of rice and pays {} coins for every bag, how much does {} pay for the whole lot".format
