@@ -2,14 +2,13 @@
 
 Each text is a worklist's first layer. Every layer is scanned for secrets, and
 the layers hidden in it (percent-encoding, Unicode escapes, base64, compressed
-data in base64) are unwrapped and queued until no new layer appears. A layer
-seen before is not queued again, so a text that unwraps to itself ends too.
+data in base64) are unwrapped in turn until no new layer appears. A layer seen
+before at the same place is skipped, so a text that unwraps to itself ends too.
 Spans found in an inner layer are mapped back to the outer text.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
@@ -35,7 +34,15 @@ KINDS = {
 }
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: A run may be wrapped into lines.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: Secrets and what encodes them are ASCII of at least this length.
+READABLE = re.compile(rb"[\t\r\n\x20-\x7e]{16,}")
+#: How gzip and zlib data begin.
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+#: Compressed data is unfolded and scanned in blocks of so many bytes, which overlap.
+BLOCK, OVERLAP = 1 << 25, 1 << 16
+ENCODED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\\r\n"
 COLUMNS = "spans array<struct<kind:string,start:int,end:int,layer:string>>"
 
 
@@ -88,55 +95,113 @@ def _escape(run: str) -> str:
     return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
-def _inflated(data: bytes, most: int) -> bytes | None:
-    try:
-        return zlib.decompressobj(wbits=47).decompress(data, most)  # 47: zlib or gzip, told by the header
-    except zlib.error:
-        return None
+def _unfolded(data: memoryview) -> Iterator[tuple[bytes, int]]:
+    """Small parts of the unfolded data, up to its end or first fault, with the bytes read so far."""
+    unfold = zlib.decompressobj(wbits=47)  # 47: zlib or gzip, told by the header
+    for at in range(0, len(data), 512):
+        rest = data[at : at + 512]
+        while rest and not unfold.eof:
+            try:
+                part = unfold.decompress(rest, 1 << 20)
+            except zlib.error:
+                return
+            rest = unfold.unconsumed_tail
+            yield part, min(at + 512, len(data)) - len(unfold.unused_data)
+        if unfold.eof:
+            return
 
 
-def _blobs(layer: Layer, most: int) -> Iterator[Layer]:
-    """Readable text inside base64 runs, compressed or plain."""
+def _inflated(data: memoryview, block: int) -> Iterator[tuple[bytes, int]]:
+    """All of the unfolded data in overlapping blocks, with the bytes it was read from.
+
+    An encoded run at the end of a block begins the next one, unless it fills the block.
+    """
+    held, used = bytearray(), 0
+    whole = True
+    for part, used in _unfolded(data):
+        held += part
+        if len(held) >= block + OVERLAP:
+            whole = False
+            yield bytes(held), len(data)
+            run = len(held) - len(held.rstrip(ENCODED))
+            del held[: -max(OVERLAP, run if run < block // 2 else 0)]
+    yield bytes(held), used if whole else len(data)
+
+
+def _readable(data: bytes, block: int) -> Iterator[tuple[str, bytes, int, int]]:
+    """Text in ``data``, plain or compressed, among whatever else: encoding, text, start and end."""
+    parts = [m.span() for m in READABLE.finditer(data)]
+    if parts:
+        yield "base64", data, parts[0][0], parts[-1][1]
+    at = 0
+    while head := COMPRESSED.search(data, at):
+        at = head.start() + 1
+        for plain, used in _inflated(memoryview(data)[head.start() :], block):
+            if READABLE.search(plain):
+                yield "compressed", plain, head.start(), head.start() + used
+                at = max(at, head.start() + used)
+
+
+def _lines_around(run: re.Match, low: int, high: int) -> tuple[int, int]:
+    """Span of the lines of ``run`` that hold its characters ``low`` to ``high``, line breaks not counted."""
+    start, end, at = run.start(), run.end(), 0
+    for line in re.finditer(r"[^\r\n]+", run[0]):
+        if at <= low:
+            start = run.start() + line.start()
+        if at < high:
+            end = run.start() + line.end()
+        at += len(line[0])
+    return start, end
+
+
+def _blobs(layer: Layer, block: int) -> Iterator[Layer]:
+    """Readable text inside base64 runs, compressed or plain.
+
+    Words and separators before the encoded data can belong to the run, so it
+    is decoded from each of its first four characters.
+    """
     for m in BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
-        except binascii.Error:
-            continue
-        name, plain = "base64", data
-        if data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
-            name, plain = "compressed", _inflated(data, most)
-        try:
-            text = (plain or b"").decode("utf-8")
-        except UnicodeDecodeError:
-            continue
-        if text and sum(c.isprintable() or c in "\t\r\n" for c in text) == len(text):
-            yield Layer(text, f"{layer.path}/{name}", lambda a, b, m=m: layer.place(m.start(), m.end()))
+        run = "".join(m[0].rstrip("=").split()).replace("-", "+").replace("_", "/")
+        for skip in range(4):
+            part = run[skip : len(run) - ((len(run) - skip) % 4 == 1)]
+            data = binascii.a2b_base64(part + "=" * (-len(part) % 4))
+            for name, plain, low, high in _readable(data, block):
+                start, end = _lines_around(m, skip + low * 4 // 3, skip + high * 4 // 3)
+                place = layer.place(start, end)
+                yield Layer(plain.decode("utf-8", "replace"), f"{layer.path}/{name}", lambda a, b, place=place: place)
 
 
-def scan_text(text: str, most_inflated: int = 1 << 26) -> list[tuple[str, int, int, str]]:
+def _hidden(layer: Layer, block: int) -> Iterator[Layer]:
+    yield from _blobs(layer, block)
+    if "%" in layer.text:
+        yield from _replaced(layer, "percent", PERCENT, _percent)
+    if "\\u" in layer.text:
+        yield from _replaced(layer, "escape", ESCAPE, _escape)
+
+
+def scan_text(text: str, block: int = BLOCK) -> list[tuple[str, int, int, str]]:
     """All secrets as (kind, start, end, layer), ordered by start and kind.
 
     Starts and ends count code points of ``text``, ends exclusive. ``layer``
     is empty for secrets that stand in the text as they are. A secret that an
-    inner layer shows again at the same place is reported once.
-    ``most_inflated`` bounds the bytes that one compressed run may unfold to,
-    against archives built to fill the memory.
+    inner layer shows again at the same place is reported once. Compressed data
+    is scanned to its end, about ``block`` bytes at a time, so that archives
+    built to fill the memory do not.
     """
-    todo, seen, found = [Layer(text, "", lambda a, b: (a, b))], {text}, {}
+    todo, seen, found = [iter([Layer(text, "", lambda a, b: (a, b))])], set(), {}
     while todo:
-        layer = todo.pop(0)
+        layer = next(todo[-1], None)
+        if layer is None:
+            todo.pop()
+            continue
+        key = (hash(layer.text), layer.place(0, len(layer.text)))
+        if key in seen:
+            continue
+        seen.add(key)
         for kind, start, end in _secrets(layer.text):
-            found.setdefault((*layer.place(start, end), kind), layer.path)
-        inner = [*_blobs(layer, most_inflated)]
-        if "%" in layer.text:
-            inner += _replaced(layer, "percent", PERCENT, _percent)
-        if "\\u" in layer.text:
-            inner += _replaced(layer, "escape", ESCAPE, _escape)
-        for new in inner:
-            if new.text not in seen:
-                seen.add(new.text)
-                todo.append(new)
+            at = (*layer.place(start, end), kind)
+            found[at] = min(found.get(at, layer.path), layer.path, key=lambda path: path.count("/"))
+        todo.append(_hidden(layer, block))
     order = list(KINDS)
     spans = sorted(found.items(), key=lambda x: (x[0][0], order.index(x[0][2]), x[0][1]))
     return [(kind, start, end, path.lstrip("/")) for (start, end, kind), path in spans]

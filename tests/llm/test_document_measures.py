@@ -98,6 +98,20 @@ def test_secrets_are_found_through_layers(text, spans):
     assert secret_scan.scan_text(text) == spans
 
 
+def test_secrets_are_found_in_any_base64():
+    plain = base64.b64encode(f"the\xa0key is {KEY}.".encode()).decode()
+    noise = " ".join(str(i * i) for i in range(200))
+    lines = base64.encodebytes(gzip.compress(f"{noise} {KEY}".encode())).decode().strip()
+    for before in ("", "https://a.org/r/", "https://a.org/re/", "https://a.org/res/", "https://a.org/rest/"):
+        assert [(s[0], s[3]) for s in secret_scan.scan_text(f"{before}{plain} end")] == [("access", "base64")]
+    assert secret_scan.scan_text(f"see\n{lines}\nend") == [("access", 4, 4 + len(lines), "compressed")]
+
+
+def test_compressed_data_is_scanned_to_its_end():
+    archive = base64.b64encode(gzip.compress(b"many words " * 7_000_000 + KEY.encode())).decode()
+    assert secret_scan.scan_text(archive) == [("access", 0, len(archive), "compressed")]
+
+
 def test_secret_scan_keeps_every_row(documents):
     rows = secret_scan.scan(documents).collect()
     assert Counter(r.doc_id for r in rows) == Counter(r.doc_id for r in documents.collect())
