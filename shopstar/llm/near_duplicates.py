@@ -1,9 +1,9 @@
 """Similarity join of documents on the Jaccard similarity of their five-word shingles.
 
-Texts with equal shingles are joined first and go on as one. A MinHash LSH
-forest finds the candidates: each tree orders the texts by a signature, and
-texts below the same prefix meet. Prefixes are shortened from LONGEST until a
-pair at the threshold meets in some tree with the target probability. The
+Texts with equal shingles are joined first and go on as one. MinHash bands find
+the candidates: texts that agree in all minima of a band meet. All bands have
+one length, the longest up to LONGEST at which a pair at the threshold meets in
+some band with the target probability; the code calls a band a tree's prefix. The
 families of texts that meet, directly or through others, are then compared
 exactly; a large family is split in blocks, and each pair of blocks is a task
 of bounded size that returns counts and not pairs.
