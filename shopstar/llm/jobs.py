@@ -15,6 +15,7 @@ from shopstar.llm import (
     quality_rules,
     secret_scan,
     token_counts,
+    toxicity,
     url_rules,
 )
 from shopstar.llm.storage import stored
@@ -116,6 +117,19 @@ def classify_quality(spark: SparkSession, source_dir: str, documents: DataFrame
     return judged.withColumn("kept", F.col("quality") >= LEAST_QUALITY)
 
 
+#: Documents from this chance on count as toxic.
+TOXIC_FROM = 0.3
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's chance to be toxic, learned from three quarters of the labels."""
+    documents, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.fit(documents, labels, ~held_out)
+    scored = toxicity.score(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
 def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The benchmark questions that documents hold."""
     return decontamination.find_leaks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
