@@ -52,23 +52,29 @@ class Windows(NamedTuple):
 
 
 def windows_of(texts: list[str | None]) -> Windows:
-    split = [(text or "").lower().split() for text in texts]
-    joined = [word for words in split for word in words]
-    words, distinct = pd.factorize(np.array(joined, object)) if joined else (np.zeros(0, np.int64), [])
+    numbers: dict[str, int] = {}
+    # Text by text, so that the words of one text at a time are held.
+    split = [np.array([numbers.setdefault(w, len(numbers)) for w in (text or "").lower().split()], np.int32) for text in texts]
     sizes = np.array([len(words) for words in split], np.int64)
     counts = -(-sizes // WINDOW)
     text_of = np.repeat(np.arange(len(texts)), counts)
     nth = np.arange(len(text_of)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = (np.cumsum(sizes) - sizes)[text_of] + nth * WINDOW
-    return Windows([word.strip(AROUND) or word for word in distinct], words, starts, text_of)
+    words = np.concatenate([*split, np.zeros(0, np.int32)])
+    return Windows([word.strip(AROUND) or word for word in numbers], words, starts, text_of)
 
 
-def grams_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def grams_of(words: list[str], at_once: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every n-gram of the words, marked at both ends, and each word's number of them."""
+    parts = [_grams_of(words[at : at + at_once]) for at in range(0, len(words), at_once)]
+    return tuple(np.concatenate(part) for part in zip(*parts, strict=True))
+
+
+def _grams_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(word) + 2 for word in words], np.int64)
     letters = np.frombuffer("".join(f"<{word}>" for word in words).encode("utf-32-le", "surrogatepass"), "<u4")
     letters = letters.astype(np.uint64)
-    word_of = np.repeat(np.arange(len(words)), sizes)
+    word_of = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
     left = np.cumsum(sizes)[word_of] - np.arange(len(letters))
     buckets, owners = [], []
     hashed = np.zeros(len(letters), np.uint64)
@@ -77,7 +83,7 @@ def grams_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if n + 1 in GRAMS:
             whole = np.flatnonzero(left > n)
             mixed = hashed[whole] * np.uint64(0x9E3779B97F4A7C15)
-            buckets.append((mixed >> np.uint64(47)).astype(np.int64))
+            buckets.append((mixed >> np.uint64(47)).astype(np.int32))
             owners.append(word_of[whole])
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
@@ -89,11 +95,11 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, np.cumsum(counts) - counts, axis=0)
 
 
-def log_odds(windows: Windows, model: Model) -> np.ndarray:
+def log_odds(windows: Windows, model: Model, grams: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
     """Those of every window."""
     if not len(windows.starts):
         return np.zeros(0)
-    buckets, counts = grams_of(windows.distinct)
+    buckets, counts = grams or grams_of(windows.distinct)
     words = _sums(model.weights[buckets], counts) / counts
     sizes = np.diff(np.append(windows.starts, len(windows.words)))
     return _sums(words[windows.words], sizes) / sizes + model.bias
@@ -164,7 +170,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, most_windows: in
     some = np.concatenate([every[label[every]][:most_windows], every[~label[every]][:most_windows]])
     trainer.train(some, label[some], epochs=2)
     for _ in range(rounds):
-        odds = log_odds(windows, trainer.model())
+        odds = log_odds(windows, trainer.model(), (trainer.buckets, trainer.counts))
         order = np.lexsort((-odds, windows.text_of))
         loudest = order[np.unique(windows.text_of[order], return_index=True)[1]]
         clean = trainer.random.permutation(np.flatnonzero(~label))[: len(loudest)]
@@ -174,7 +180,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, most_windows: in
 
 
 def fit(
-    documents: DataFrame, labels: DataFrame, learn: Column | None = None, most_texts: int = 4_000, most_chars: int = 20_000
+    documents: DataFrame, labels: DataFrame, learn: Column | None = None, most_texts: int = 2_000, most_chars: int = 20_000
 ) -> Model:
     """Learns from ``text`` of ``documents`` and ``toxic`` (0 or 1) of ``labels`` with the same ``doc_id``.
 
