@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.llm.storage import map_texts
+from shopstar.llm.storage import map_texts, stored
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -189,10 +189,12 @@ def fit(
     of their ids. Null texts, ids and labels teach nothing.
     """
     known = labels.where("toxic in (0, 1)").where(F.lit(True) if learn is None else learn).select("doc_id", "toxic")
-    texts = documents.where(F.length("text") <= most_chars).select("doc_id", "text")
-    labelled = known.join(texts, "doc_id").withColumn("draw", F.xxhash64("doc_id"))
-    drawn = [labelled.where(F.col("toxic") == c).orderBy("draw", "doc_id", "text").limit(most_texts) for c in (0, 1)]
-    rows = drawn[0].unionByName(drawn[1]).select("text", "toxic").collect()
+    short = documents.where(F.length("text") <= most_chars)
+    # Ids are drawn first, so that only the drawn texts leave their place.
+    labelled = known.join(short.select("doc_id"), "doc_id").distinct().withColumn("draw", F.xxhash64("doc_id"))
+    drawn = [labelled.where(F.col("toxic") == c).orderBy("draw", "doc_id").limit(most_texts) for c in (0, 1)]
+    drawn = stored(drawn[0].unionByName(drawn[1]), "toxicity_sample")
+    rows = short.join(F.broadcast(drawn), "doc_id").orderBy("draw", "text").select("text", "toxic").limit(2 * most_texts).collect()
     return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows], bool))
 
 
