@@ -15,11 +15,12 @@ import os
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,26 @@ def encoder(folder: str | None = None):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+#: The vocabulary's split into pre-tokens fails on white space much longer than this.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
+
+
+def token_ids(text: str, folder: str | None = None) -> list[int]:
+    """The ids of a text of any length, whatever it holds.
+
+    Long white space is one pre-token without its last character, which belongs
+    to what follows it, and is encoded without the split.
+    """
+    encode, ids, done = encoder(folder), [], 0
+    for space in LONG_SPACE.finditer(text):
+        last = space.end() == len(text) or text.startswith(tuple(SPECIAL), space.end())
+        end = space.end() if last else space.end() - 1
+        ids += encode.encode(text[done : space.start()], allowed_special="all")
+        ids += encode._encode_single_piece(text[space.start() : end])
+        done = end
+    return ids + encode.encode(text[done:], allowed_special="all")
+
+
 def tokenize(documents: DataFrame, capacity: int = CAPACITY, folder: str | None = None) -> DataFrame:
     """One row per piece of every document, ``ids`` as little-endian 32-bit numbers.
 
@@ -55,9 +76,9 @@ def tokenize(documents: DataFrame, capacity: int = CAPACITY, folder: str | None
     """
 
     def pieces_of(rows: pd.DataFrame) -> pd.DataFrame:
-        encode, out = partial(encoder(folder).encode, allowed_special="all"), []
+        out = []
         for doc, text in zip(rows["doc_id"].array, rows["text"], strict=True):
-            ids = np.array([*encode(text or ""), END_OF_DOCUMENT], "<u4").tobytes()
+            ids = np.array([*token_ids(text or "", folder), END_OF_DOCUMENT], "<u4").tobytes()
             n = len(ids) // 4
             cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
             out += [(doc, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]

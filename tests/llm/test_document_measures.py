@@ -3,6 +3,7 @@
 import base64
 import gzip
 import itertools
+import os
 import re
 from collections import Counter
 
@@ -140,3 +141,13 @@ def test_large_ids_stay_exact_beside_a_null(spark):
     model = language_id.fit(rows, F.lit(True))
     results = [secret_scan.scan(rows), language_id.predict(rows, model), token_counts.count_tokens(rows), packing.tokenize(rows)]
     assert [{r.doc_id for r in found.collect()} for found in results] == [ids] * 4
+
+
+def test_long_white_space_has_the_ids_of_the_vocabulary():
+    tokenizers = pytest.importorskip("tokenizers")
+    known = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    for space in (" ", "\n", " \n\t", "  ", "\x1c"):
+        run = (space * 30_000)[:30_000]
+        for text in (run, f"a{run}b{run}", f"{run}\nx", f"it's{run}<|endoftext|>{run} 12", f"{run}.", f"é{run}'s"):
+            assert packing.token_ids(text) == known.encode(text, add_special_tokens=False).ids, repr(text[:3])
+    assert len(packing.token_ids("a" + " " * 2_000_000 + "\n" * 2_000_000 + "b")) > 1_000_000
