@@ -70,8 +70,9 @@ def test_payment_checks_read_only_the_years_of_a_batch(spark, tmp_path):
     later = batch("2025-01-01", "2025-01-02")
     seen = checks.seen_before(later, 1)
     assert [str(r["payment_date"]) for r in seen.collect()] == ["2025-01-01"]
-    scans = [x for x in seen._jdf.queryExecution().executedPlan().toString().splitlines() if "/seen" in x]
-    assert any("PartitionFilters: [" in x and "2025" in x.split("PartitionFilters: [")[1].split("PushedFilters")[0] for x in scans)
+    plan = seen._jdf.queryExecution().executedPlan().toString()
+    filters = [x.split("PartitionFilters: [")[1].split("PushedFilters")[0] for x in plan.splitlines() if "PartitionFilters: [" in x]
+    assert any("year" in x and "2025" in x for x in filters)
     checks.process(later, 1)
     checks.process(batch(None), 2)
     repeats = checks.checked().where("is_repeat").select("payment_date").collect()
