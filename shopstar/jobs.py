@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar import schemas
-from shopstar.operators import analytics, cleaning, feeds, quality, sketches, warehouse
+from shopstar.operators import analytics, cleaning, duplicates, feeds, forecasting, quality, recommendations, sketches, warehouse
+from shopstar.plans import constrained_load as constrained
 from shopstar.plans import etl, load, reports
 from shopstar.session import new_run_id, work_root
 from shopstar.sources.store import STAGING, WAREHOUSE, TableStore
@@ -185,6 +186,12 @@ def create_and_load(spark: SparkSession, root: str, strict: bool = True) -> Data
     return load.create_and_load(store, read_feed_lines(spark, root), strict)
 
 
+def constrained_load(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Load the tables so that keys, parent links and text lengths hold; returns the rejected rows."""
+    store = TableStore(spark, work_root(spark) + "/constrained")
+    return constrained.load(store, _src(spark, root), strict).rejected()
+
+
 # ---------------------------------------------------------- cleaning, model
 
 
@@ -223,6 +230,18 @@ def fact_orders(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark).write(_wh(spark, root).fact, WAREHOUSE, "fact_orders")
 
 
+def merge_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Merge doubled customers and products in the dimensions and the fact; returns which key went into which."""
+    store, w = TableStore(spark, work_root(spark) + "/merged"), _wh(spark, root)
+    people = store.write(duplicates.duplicate_customer_keys(w.customers), STAGING, "merged_customers")
+    goods = store.write(duplicates.duplicate_product_keys(w.products), STAGING, "merged_products")
+    store.write(duplicates.without_merged(w.customers, "customer_id", people), WAREHOUSE, "dim_customers_merged")
+    store.write(duplicates.without_merged(w.products, "product_id", goods), WAREHOUSE, "dim_products_merged")
+    fact = duplicates.point_to_kept(duplicates.point_to_kept(w.fact, "customer_id", people), "product_id", goods)
+    store.write(fact, WAREHOUSE, "fact_orders_merged")
+    return people.select(F.lit("customer").alias("entity"), "*").unionByName(goods.select(F.lit("product").alias("entity"), "*"))
+
+
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return warehouse.row_counts(w.customers, w.products, w.fact)
@@ -346,6 +365,16 @@ def approx_top_titles(spark: SparkSession, root: str, n: int = 10, error: float
     return sketches.approx_top_titles(weighted, n, error)
 
 
+def product_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    w = _wh(spark, root)
+    return recommendations.product_recommendations(w.clean.orders, w.customers, w.products, n)
+
+
+def demand_forecast(spark: SparkSession, root: str, month: dt.date = dt.date(2026, 12, 1)) -> DataFrame:
+    w = _wh(spark, root)
+    return forecasting.demand_forecast(w.clean.orders, w.products, month)
+
+
 def spend_segments(spark: SparkSession, root: str, buckets: int = 4) -> DataFrame:
     w = _wh(spark, root)
     return analytics.spend_segments(w.customers, w.fact, buckets)
