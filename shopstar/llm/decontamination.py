@@ -3,7 +3,8 @@
 Texts become templates: numbers, units and names give way to typed
 placeholders. Every window of template words of the documents is looked up by
 hash among those of the benchmark, so a shared run of WINDOW words is always
-found. Each candidate is then laid over its question word by word; in each copy
+found; where there is little but placeholders, as in a table of numbers, the
+values themselves are looked up. Each candidate is then laid over its question word by word; in each copy
 placeholders must stand for the same values throughout, as they do when a
 question is asked again with other ones.
 """
@@ -45,29 +46,37 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(text), SEPARATORS)
 
 
-def _windows(texts: DataFrame, key: str, words: str) -> DataFrame:
-    """``key``, ``hash`` and start ``at`` of every window of ``words``."""
+def _windows(texts: DataFrame, key: str, words: str, plain: str) -> DataFrame:
+    """``key``, ``hash`` and start ``at`` of every window of ``words``.
+
+    A window with less than two different words beside its placeholders says
+    nothing, as those of a table of numbers, and is told by its ``plain`` words.
+    """
     last = F.size(words) - WINDOW
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     window = [F.get(words, F.col("at") + i) for i in range(WINDOW)]
-    return texts.select(key, words, F.explode(starts).alias("at")).select(key, F.xxhash64(*window).alias("hash"), "at")
+    real = [F.when(~w.isin(NAME, NUMBER, UNIT), w) for w in window]
+    telling = F.greatest(*real) != F.least(*real)
+    values = F.xxhash64(*[F.get(plain, F.col("at") + i) for i in range(WINDOW)])
+    placed = texts.select(key, words, plain, F.explode(starts).alias("at"))
+    return placed.select(key, F.when(telling, F.xxhash64(*window)).otherwise(values).alias("hash"), "at")
 
 
-def _laid_over(at: Column) -> Column:
-    """For each word of the question, null unless the document repeats it when its word ``at`` meets the question's first.
+def _laid_over() -> Column:
+    """For each word of the question, null unless the document has it in that place of ``words``.
 
     A placeholder between words that differ meets others by chance, so its value tells nothing.
     """
 
     def met(i: Column) -> Column:
-        return F.coalesce(F.get("asked", i) == F.get("words", at + i), F.lit(False))
+        return F.coalesce(F.get("asked", i) == F.get("words", i - F.col("missing")), F.lit(False))
 
     def value(word: Column, i: Column) -> Column:
         tells = word.isin(NAME, NUMBER, UNIT) & (met(i - 1) | met(i + 1))
         return F.struct(
             F.when(tells, word).alias("word"),
             F.when(tells, F.get("asked_plain", i)).alias("a"),
-            F.when(tells, F.get("plain", at + i)).alias("b"),
+            F.when(tells, F.get("plain", i - F.col("missing"))).alias("b"),
         )
 
     return F.transform("asked", lambda word, i: F.when(met(i), value(word, i)))
@@ -114,22 +123,33 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
     items = items.select("item_id", template_words(text).alias("asked"), plain_words(text).alias("asked_plain"))
     items = stored(items, "benchmark_templates")
     # The window's start in each question; questions that share a window stay together.
-    asked = stored(_windows(items, "item_id", "asked").withColumnRenamed("at", "item_at"), "benchmark_windows")
+    asked = _windows(items, "item_id", "asked", "asked_plain").withColumnRenamed("at", "item_at")
+    asked = stored(asked.join(items.select("item_id", F.size("asked").alias("n")), "item_id"), "benchmark_windows")
     known = documents.where("doc_id is not null and text is not null")
-    words = known.select("doc_id", template_words(F.col("text")).alias("words"))
-    hits = join_measured(_windows(words, "doc_id", "words"), asked, ["hash"])
-    places = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at")).distinct()
+    words = known.select("doc_id", template_words(F.col("text")).alias("words"), plain_words(F.col("text")).alias("plain"))
+    hits = join_measured(_windows(words, "doc_id", "words", "plain"), asked, ["hash"])
+    places = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at"), "n").distinct()
     places = stored(places, "benchmark_places")
     texts = join_measured(known.select("doc_id", "text"), stored(places.select("doc_id").distinct(), "benchmark_documents"), ["doc_id"])
     texts = texts.select("doc_id", template_words(F.col("text")).alias("words"), plain_words(F.col("text")).alias("plain"))
-    laid = (
-        places.join(texts, "doc_id")
-        .join(items, "item_id")
-        .select("doc_id", "item_id", F.struct("at", _laid_over(F.col("at")).alias("copy")).alias("place"))
-    )
+    # Each place takes along its own stretch of the document; words before the document's first are missing.
+    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "at", "n")).alias("places"))
+
+    def stretch(place: Column) -> Column:
+        missing = F.greatest(-place["at"], F.lit(0))
+        start, size = place["at"] + missing + 1, F.greatest(place["n"] - missing, F.lit(0))
+        parts = [F.slice(c, start, size).alias(c) for c in ("words", "plain")]
+        return F.struct(place["item_id"].alias("item_id"), place["at"].alias("at"), place["n"].alias("n"), missing.alias("missing"), *parts)
+
+    cut = texts.join(by_document, "doc_id").select("doc_id", F.inline(F.transform("places", stretch)))
+    place = F.struct("at", _laid_over().alias("copy")).alias("place")
+    # Places are compared with those nearby only: a question's own length is one cell, and its neighbours are next to it.
+    cell = F.floor(F.col("at") / F.col("n"))
+    near = F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell")
+    laid = cut.join(items, "item_id").select("doc_id", "item_id", "n", "at", place).select("doc_id", "item_id", "n", "place", near)
     # A document can ask a question several times with different values: each copy is judged on its own.
-    whole = laid.groupBy("doc_id", "item_id").agg(F.collect_set("place").alias("places"))
-    agreeing = F.filter("places", lambda p: _one_each(p["copy"]))
+    whole = laid.groupBy("doc_id", "item_id", "n", "cell").agg(F.collect_set("place").alias("places"))
+    agreeing = F.filter("places", lambda p: (F.floor(p["at"] / F.col("n")) == F.col("cell")) & _one_each(p["copy"]))
     copies = whole.select("doc_id", "item_id", F.explode(F.transform(agreeing, lambda p: _completed(p, F.col("places")))).alias("copy"))
     held = F.size(F.filter("copy", lambda m: m.isNotNull())) / F.size("copy")
     same = ~F.exists(_values(F.col("copy")), lambda v: v["a"] != v["b"])

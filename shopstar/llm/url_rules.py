@@ -1,8 +1,8 @@
 """URL filtering by mined association rules.
 
 FP-growth finds the combinations of URL tokens that go with good or bad
-labels. Rules below the support or confidence bound are pruned, and so is a
-rule that a shorter one already implies. URLs look their rules up in an
+labels. Rules below the support bound, or hardly surer than the labels' usual
+shares, are pruned, and so is a rule that a shorter one already implies. URLs look their rules up in an
 inverted index: each rule is filed under its rarest token.
 """
 
@@ -56,23 +56,50 @@ def url_tokens(url: Column) -> Column:
     return F.array_sort(F.array_distinct(F.coalesce(F.concat(*named), F.array().cast("array<string>"))))
 
 
-def mine_rules(urls: DataFrame, min_support: float = 0.002, min_rows: int = 30, min_confidence: float = 0.6) -> DataFrame:
-    """Rules ``tokens``, ``anchor``, ``good``, ``confidence`` and ``support`` from ``url`` and boolean ``good``.
+def _one_for_all(items: DataFrame) -> DataFrame:
+    """``items`` with one token for all that occur in the same rows: the longest site, if there is one.
 
-    A rule needs ``min_support`` of the rows and at least ``min_rows``. Rows
-    with a null in either column teach nothing; no rows give no rules.
+    Each combination of them would be mined otherwise, and they say the same.
+    Sets of rows are told by their sizes and by sums of two hashes of their
+    numbers. Labels stay as they are.
+    """
+    rows = items.withColumn("row", F.monotonically_increasing_id())
+    rows = stored(rows, "url_rows")
+    hashes = [F.sum(F.xxhash64("row", F.lit(k)).cast("decimal(38,0)")).alias(f"h{k}") for k in (1, 2)]
+    tokens = rows.select("row", F.explode("items").alias("token"))
+    where = tokens.groupBy("token").agg(F.count("*").alias("n"), *hashes)
+    clearest = F.max_by("token", F.struct(F.col("token").startswith("site="), F.length("token"), "token"))
+    label = F.when(F.col("token").isin(GOOD, BAD), F.col("token"))
+    first = stored(where.groupBy(label, "n", "h1", "h2").agg(clearest.alias("token")).select("token"), "url_tokens")
+    return tokens.join(first, "token").groupBy("row").agg(F.collect_set("token").alias("items")).select("items")
+
+
+def mine_rules(urls: DataFrame, min_support: float = 0.002, min_rows: int = 30, min_gain: float = 0.5) -> DataFrame:
+    """Rules ``tokens``, ``anchor``, ``good``, ``confidence``, ``gain`` and ``support`` from ``url`` and boolean ``good``.
+
+    A rule needs ``min_support`` of the rows and at least ``min_rows``. Its
+    ``gain`` is how far its confidence goes from the label's share of all rows
+    (0) towards certainty (1); it needs ``min_gain``, so a rule says something
+    however one-sided the labels are. Of tokens that always occur together one
+    stands for all. Rows with a null in either column teach nothing; no rows
+    give no rules.
     """
     known = urls.where(F.col("url").isNotNull() & F.col("good").isNotNull())
-    items = known.select(
-        F.array_append(url_tokens(F.col("url")), F.when(F.col("good"), GOOD).otherwise(BAD)).alias("items")
-    )
+    labelled = stored(known.select(url_tokens(F.col("url")).alias("items"), "good"), "url_items")
+    n, n_good = labelled.agg(F.count("*"), F.count_if("good")).first()
+    share = n_good / max(n, 1)
+    usual = F.when(F.col("good"), share).otherwise(1 - share)
+    label = F.when(F.col("good"), GOOD).otherwise(BAD)
+    items = _one_for_all(labelled.select(F.array_append("items", label).alias("items")))
     items = stored(items, "url_items")
-    support = min(1.0, max(min_support, min_rows / max(items.count(), 1)))
-    model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(items)
+    support = min(1.0, max(min_support, min_rows / max(n, 1)))
+    least = min(share, 1 - share) * (1 - min_gain) + min_gain
+    model = FPGrowth(minSupport=support, minConfidence=least).fit(items)
     rules = model.associationRules.where(F.col("consequent")[0].isin(GOOD, BAD))
     rules = rules.where(~F.arrays_overlap("antecedent", F.array(F.lit(GOOD), F.lit(BAD)))).select(
         F.array_sort("antecedent").alias("tokens"), (F.col("consequent")[0] == GOOD).alias("good"), "confidence", "support"
     )
+    rules = rules.withColumn("gain", (F.col("confidence") - usual) / F.nullif(1 - usual, F.lit(0.0))).where(F.col("gain") >= min_gain)
     rules = stored(rules, "url_rules")
     # A rule is implied by the one that leaves out a token if that one is as sure.
     shorter = rules.select(F.col("tokens").alias("less"), "good", F.col("confidence").alias("as_sure"))
@@ -84,7 +111,7 @@ def mine_rules(urls: DataFrame, min_support: float = 0.002, min_rows: int = 30,
         rules.join(implied, ["tokens", "good"], "left_anti")
         .withColumn("token", F.explode("tokens"))
         .join(frequency, "token")
-        .groupBy("tokens", "good", "confidence", "support")
+        .groupBy("tokens", "good", "confidence", "gain", "support")
         .agg(F.min_by("token", F.struct("n", "token")).alias("anchor"))
     )
     return stored(anchors, "url_index")
@@ -106,7 +133,7 @@ def judge(pages: DataFrame, mined: DataFrame, site_rules: tuple[SiteRule, ...] =
     urls = urls.withColumn("site", F.coalesce(*fitting, none)).withColumn("key", F.array_join("has", " "))
     # Pages of one make share their tokens, so rules are matched once per distinct set.
     kinds = urls.select("key", "has").distinct()
-    surest = F.struct("confidence", "support", F.negate(F.size("tokens")).alias("size"), "good", "tokens")
+    surest = F.struct("gain", "support", "confidence", F.negate(F.size("tokens")).alias("size"), "good", "tokens")
     matched = (
         kinds.withColumn("anchor", F.explode("has"))
         .join(mined, "anchor")

@@ -172,3 +172,23 @@ def test_site_rules_and_mined_rules(spark):
     table = spark.createDataFrame([(p[0], p[1], "h") for p in [*pages, pages[1]]], "page_id long, url string, host string")
     found = url_rules.judge(table, mined, rules).drop("mined_rule", "confidence").collect()
     assert sorted(map(tuple, found), key=str) == sorted(((p[0], *p[2:]) for p in [*pages, pages[1]]), key=str)
+
+
+def test_tables_of_numbers_hold_only_the_rows_they_repeat(spark):
+    rng = random.Random(6)
+    items = spark.createDataFrame([(1, "add the row 4 8 15 16 23 42 7 9 up"), (2, "0 0 0 0 0 0 0 0 what next")], "item_id long, text string")
+    table_of_numbers = [str(rng.randrange(1000)) for _ in range(20_000)]
+    texts = [" ".join(table_of_numbers), " ".join([*table_of_numbers, "row 4 8 15 16 23 42 7 9"]), "0 " * 2_000]
+    found = decontamination.find_leaks(table(spark, [(i, t, "s", "en") for i, t in enumerate(texts)]), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2)}
+
+
+def test_rules_from_urls_with_many_shared_tokens_and_mostly_good_labels(spark):
+    shared = "&".join(f"key{k}=1" for k in range(30))
+    sites = [(k, "bad" if k % 20 == 0 else f"site{k % 7}") for k in range(2_000)]
+    # A site that is a little worse than usual says nothing.
+    urls = [(f"https://{site}.org/shop/p{k}x?{shared}", not (site == "bad" or k % 15 == 1 or (site == "site3" and k % 5 == 0))) for k, site in sites]
+    mined = url_rules.mine_rules(spark.createDataFrame(urls, "url string, good boolean"))
+    assert {tuple(r["tokens"]) for r in mined.collect() if not r["good"]} == {("site=bad.org",)}
+    pages = spark.createDataFrame([(1, f"https://bad.org/shop/new?{shared}"), (2, f"https://site3.org/shop/new?{shared}")], "page_id long, url string")
+    assert {r["page_id"]: r["verdict"] for r in url_rules.judge(pages, mined).collect()} == {1: "block", 2: "allow"}
