@@ -24,6 +24,8 @@ def build_session(master: str = "local[*]", app_name: str = "shopstar", **conf:
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        # Noting the Python line of every column expression makes large plans several times slower to build.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
