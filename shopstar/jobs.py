@@ -20,6 +20,7 @@ from shopstar.operators import analytics, cleaning, duplicates, feeds, forecasti
 from shopstar.plans import constrained_load as constrained
 from shopstar.plans import etl, load, reports
 from shopstar.session import new_run_id, work_root
+from shopstar.sources.csv_files import read_feed_folders
 from shopstar.sources.store import STAGING, WAREHOUSE, TableStore
 from shopstar.sources.tables import Sources, read_feed_lines, read_sources, table_path
 from shopstar.streaming import orders as order_streams
@@ -186,6 +187,12 @@ def create_and_load(spark: SparkSession, root: str, strict: bool = True) -> Data
     return load.create_and_load(store, read_feed_lines(spark, root), strict)
 
 
+def import_csv_files(spark: SparkSession, folders: dict[str, str], strict: bool = True) -> DataFrame:
+    """Load the source tables from CSV files; ``folders`` maps each feed to the folder of its files."""
+    store = TableStore(spark, work_root(spark) + "/import")
+    return load.create_and_load(store, read_feed_folders(spark, folders), strict)
+
+
 def constrained_load(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Load the tables so that keys, parent links and text lengths hold; returns the rejected rows."""
     store = TableStore(spark, work_root(spark) + "/constrained")
@@ -269,12 +276,12 @@ def warehouse_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return analytics.category_revenue(w.fact, w.products)
+    return analytics.category_revenue(w.product_totals, w.products)
 
 
 def top_customers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     w = _wh(spark, root)
-    return analytics.top_customers(w.fact, w.customers, n)
+    return analytics.top_customers(w.customer_totals, w.customers, n)
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -283,12 +290,12 @@ def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def return_rates(spark: SparkSession, root: str, min_orders: int = 3) -> DataFrame:
     w = _wh(spark, root)
-    return analytics.return_rates(w.fact, w.products, min_orders)
+    return analytics.return_rates(w.product_totals, w.products, min_orders)
 
 
 def signup_cohorts(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return analytics.signup_cohorts(w.customers, w.fact)
+    return analytics.signup_cohorts(w.customers, w.customer_totals)
 
 
 def payment_methods(spark: SparkSession, root: str) -> DataFrame:
@@ -310,12 +317,12 @@ def order_value_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def best_sellers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     w = _wh(spark, root)
-    return analytics.best_sellers(w.fact, w.products, n)
+    return analytics.best_sellers(w.product_totals, w.products, n)
 
 
 def customer_spending(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return analytics.customer_spending(w.customers, w.fact)
+    return analytics.customer_spending(w.customers, w.customer_totals)
 
 
 def customer_lifetime_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -345,17 +352,17 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.repeat_purchase_rate(_wh(spark, root).fact)
+    return analytics.repeat_purchase_rate(_wh(spark, root).customer_totals)
 
 
 def city_distribution(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return analytics.city_distribution(w.customers, w.fact)
+    return analytics.city_distribution(w.customers, w.customer_totals)
 
 
 def approx_city_distribution(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return analytics.approx_city_distribution(w.customers, w.fact)
+    return analytics.approx_city_distribution(w.customers, w.customer_totals)
 
 
 def approx_top_titles(spark: SparkSession, root: str, n: int = 10, error: float = 0.005) -> DataFrame:
@@ -377,22 +384,22 @@ def demand_forecast(spark: SparkSession, root: str, month: dt.date = dt.date(202
 
 def spend_segments(spark: SparkSession, root: str, buckets: int = 4) -> DataFrame:
     w = _wh(spark, root)
-    return analytics.spend_segments(w.customers, w.fact, buckets)
+    return analytics.spend_segments(w.customers, w.customer_totals, buckets)
 
 
 def days_to_first_order(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return analytics.days_to_first_order(w.customers, w.fact)
+    return analytics.days_to_first_order(w.customers, w.customer_totals)
 
 
 def status_share(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return analytics.status_share(w.fact, w.products)
+    return analytics.status_share(w.product_totals, w.products)
 
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return _store(spark).write(analytics.customer_360(w.customers, w.fact), WAREHOUSE, "customer_profile")
+    return _store(spark).write(analytics.customer_360(w.customers, w.customer_totals), WAREHOUSE, "customer_profile")
 
 
 # ---------------------------------------------------------------- streams

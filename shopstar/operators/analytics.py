@@ -1,12 +1,13 @@
 """Business reports over the warehouse and, for three of them, the raw sources.
 
-``fact`` is the order fact (grain order x payment), ``customers`` and
-``products`` the dimensions. Averages and percentages use :func:`ratio`, which
+``fact`` is the order fact (grain order x payment), ``totals`` one of its
+rollups, ``customers`` and ``products`` the dimensions. Averages and percentages use :func:`ratio`, which
 rounds exactly and half away from zero.
 
-Aggregate before joining. A report per customer or per category first rolls
-the fact up per customer_id (:func:`customer_rollup`) or per
-(product_id, status) (:func:`product_rollup`). The rollups are hash
+Aggregate before joining. Reports per customer or per category don't take the
+fact but its totals per customer_id (:func:`customer_rollup`) or per
+(product_id, status) (:func:`product_rollup`), so that a run of many reports
+computes each of the two once. The rollups are hash
 aggregations with map-side partial aggregation, so a customer or product that
 holds a third of all orders is combined inside each map task and reaches the
 shuffle as one row per task. Joining a dimension then meets each key once:
@@ -50,33 +51,33 @@ def product_rollup(fact: DataFrame) -> DataFrame:
     )
 
 
-def _with_products(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """The product rollup joined to its dimension row (inner: fact rows with
+def _with_products(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """The product rollup ``totals`` joined to its dimension row (inner: fact rows with
     no dimension product drop out)."""
     dims = products.select("product_id", "title", "category")
-    return product_rollup(fact).join(dims, "product_id", "inner")
+    return totals.join(dims, "product_id", "inner")
 
 
-def _with_customers(customers: DataFrame, fact: DataFrame, how: str) -> DataFrame:
-    return customers.join(customer_rollup(fact), "customer_id", how)
+def _with_customers(customers: DataFrame, totals: DataFrame, how: str) -> DataFrame:
+    return customers.join(totals, "customer_id", how)
 
 
 # --------------------------------------------------------------- per product
 
 
-def category_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
+def category_revenue(totals: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and fact rows per cleaned category, highest revenue first."""
-    out = _with_products(fact, products).groupBy("category").agg(
+    out = _with_products(totals, products).groupBy("category").agg(
         F.sum("revenue_sum").cast(REVENUE_SUM).alias("total_revenue"),
         F.sum("fact_rows").cast(T.LongType()).alias("total_orders"),
     )
     return out.orderBy(F.col("total_revenue").desc_nulls_first(), F.col("category").asc_nulls_last())
 
 
-def return_rates(fact: DataFrame, products: DataFrame, min_orders: int = 3) -> DataFrame:
+def return_rates(totals: DataFrame, products: DataFrame, min_orders: int = 3) -> DataFrame:
     """Percent of fact rows with status 'returned' per title with at least
     ``min_orders`` rows; products sharing a title merge."""
-    grouped = _with_products(fact, products).groupBy("title").agg(
+    grouped = _with_products(totals, products).groupBy("title").agg(
         F.sum("fact_rows").cast(T.LongType()).alias("total_orders"),
         F.coalesce(F.sum(F.when(F.col("status") == "returned", F.col("fact_rows"))), F.lit(0))
         .cast(T.LongType())
@@ -88,19 +89,19 @@ def return_rates(fact: DataFrame, products: DataFrame, min_orders: int = 3) -> D
     return out.orderBy(F.col("return_rate_percent").desc_nulls_first(), F.col("title").asc_nulls_last())
 
 
-def best_sellers(fact: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+def best_sellers(totals: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` titles with the most units ordered (ties broken by title,
     binary order, NULL last), with their revenue."""
-    grouped = _with_products(fact, products).groupBy("title").agg(
+    grouped = _with_products(totals, products).groupBy("title").agg(
         F.sum("quantity_sum").cast(T.LongType()).alias("total_quantity"),
         F.sum("revenue_sum").cast(REVENUE_SUM).alias("total_revenue"),
     )
     return grouped.orderBy(F.col("total_quantity").desc_nulls_first(), F.col("title").asc_nulls_last()).limit(n)
 
 
-def status_share(fact: DataFrame, products: DataFrame) -> DataFrame:
+def status_share(totals: DataFrame, products: DataFrame) -> DataFrame:
     """Fact rows per (category, status) and their percent of the category."""
-    pairs = _with_products(fact, products).groupBy("category", "status").agg(
+    pairs = _with_products(totals, products).groupBy("category", "status").agg(
         F.sum("fact_rows").cast(T.LongType()).alias("order_count")
     )
     # One row per (category, status) pair: the window sees only the reduced pairs.
@@ -163,20 +164,19 @@ def unpaid_completed_orders(fact: DataFrame) -> DataFrame:
     )
 
 
-def repeat_purchase_rate(fact: DataFrame) -> DataFrame:
+def repeat_purchase_rate(totals: DataFrame) -> DataFrame:
     """Share of ordering customers with more than one fact row; NULL ids
     count as one customer. A one-order customer paying twice repeats."""
-    per = fact.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
-    return per.agg(
+    return totals.agg(
         F.count(F.lit(1)).alias("total_customers"),
-        F.count_if(F.col("rows") > 1).alias("repeat_customers"),
+        F.count_if(F.col("fact_rows") > 1).alias("repeat_customers"),
     ).withColumn("repeat_purchase_rate_percent", percent(F.col("repeat_customers"), F.col("total_customers")))
 
 
 # --------------------------------------------------------------- per customer
 
 
-def top_customers(fact: DataFrame, customers: DataFrame, n: int = 5) -> DataFrame:
+def top_customers(totals: DataFrame, customers: DataFrame, n: int = 5) -> DataFrame:
     """Customers whose spend ranks within the top ``n``; equal spends share a
     rank, and a NULL spend ranks before every number.
 
@@ -184,7 +184,7 @@ def top_customers(fact: DataFrame, customers: DataFrame, n: int = 5) -> DataFram
     they are ranked in one task; all customers with one of these spends, however
     many tie, then find their rank by a join.
     """
-    spend = _with_customers(customers.select("customer_id", "full_name"), fact, "inner").select(
+    spend = _with_customers(customers.select("customer_id", "full_name"), totals, "inner").select(
         "customer_id", "full_name", F.col("revenue_sum").alias("total_spent")
     )
     highest_first = F.col("total_spent").desc_nulls_first()
@@ -201,10 +201,10 @@ def top_customers(fact: DataFrame, customers: DataFrame, n: int = 5) -> DataFram
     return spend.join(F.broadcast(ranks), F.col("total_spent").eqNullSafe(F.col("spent"))).drop("spent")
 
 
-def customer_spending(customers: DataFrame, fact: DataFrame) -> DataFrame:
+def customer_spending(customers: DataFrame, totals: DataFrame) -> DataFrame:
     """Fact rows and spend for every customer; a non-buyer has 0 rows and a
     NULL spend."""
-    joined = _with_customers(customers.select("customer_id", "full_name"), fact, "left")
+    joined = _with_customers(customers.select("customer_id", "full_name"), totals, "left")
     out = joined.select(
         "customer_id",
         "full_name",
@@ -282,10 +282,10 @@ def customer_lifetime_payments(
     return out.orderBy(F.col("shortfall").desc(), F.col("customer_id").asc_nulls_last())
 
 
-def signup_cohorts(customers: DataFrame, fact: DataFrame) -> DataFrame:
+def signup_cohorts(customers: DataFrame, totals: DataFrame) -> DataFrame:
     """Customers, lifetime revenue (0 if none) and revenue per customer by
     signup month; non-buyers count."""
-    joined = _with_customers(customers.select("customer_id", "signup_date"), fact, "left")
+    joined = _with_customers(customers.select("customer_id", "signup_date"), totals, "left")
     grouped = joined.groupBy(F.trunc("signup_date", "month").alias("signup_month")).agg(
         F.count(F.lit(1)).alias("customers"),
         F.coalesce(F.sum("revenue_sum"), F.lit(0)).cast(REVENUE_SUM).alias("total_revenue"),
@@ -294,10 +294,10 @@ def signup_cohorts(customers: DataFrame, fact: DataFrame) -> DataFrame:
     return out.orderBy(F.col("signup_month").asc_nulls_last())
 
 
-def city_distribution(customers: DataFrame, fact: DataFrame) -> DataFrame:
+def city_distribution(customers: DataFrame, totals: DataFrame) -> DataFrame:
     """Customers, fact rows, revenue (0 if none) and revenue per customer by
     cleaned city; non-buyers count."""
-    joined = _with_customers(customers.select("customer_id", "city"), fact, "left")
+    joined = _with_customers(customers.select("customer_id", "city"), totals, "left")
     grouped = joined.groupBy("city").agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.coalesce(F.sum("fact_rows"), F.lit(0)).cast(T.LongType()).alias("total_orders"),
@@ -307,11 +307,11 @@ def city_distribution(customers: DataFrame, fact: DataFrame) -> DataFrame:
     return out.orderBy(F.col("total_revenue").desc_nulls_first(), F.col("city").asc_nulls_last())
 
 
-def approx_city_distribution(customers: DataFrame, fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_city_distribution(customers: DataFrame, totals: DataFrame, rsd: float = 0.01) -> DataFrame:
     """City distribution with a HyperLogLog++ estimate of the distinct
-    customers per city: the estimate needs fixed memory per city instead of a
-    shuffle of every (city, customer) pair. Fact rows and revenue stay exact."""
-    joined = _with_customers(customers.select("customer_id", "city"), fact, "left")
+    customers per city, which needs fixed memory per city and can be merged
+    with later estimates. Fact rows and revenue stay exact."""
+    joined = _with_customers(customers.select("customer_id", "city"), totals, "left")
     return joined.groupBy("city").agg(
         F.approx_count_distinct("customer_id", rsd).cast(T.DoubleType()).alias("approx_customers"),
         F.coalesce(F.sum("fact_rows"), F.lit(0)).cast(T.LongType()).alias("total_orders"),
@@ -333,10 +333,10 @@ def _spend_with_quartile(joined: DataFrame, buckets: int) -> DataFrame:
     ).drop("__position", "__count")
 
 
-def spend_segments(customers: DataFrame, fact: DataFrame, buckets: int = 4) -> DataFrame:
+def spend_segments(customers: DataFrame, totals: DataFrame, buckets: int = 4) -> DataFrame:
     """All customers split into ``buckets`` near-equal groups by spend (0 if
     none); group 1 spends most, and earlier groups take the remainder."""
-    joined = _with_customers(customers.select("customer_id", "full_name"), fact, "left").select(
+    joined = _with_customers(customers.select("customer_id", "full_name"), totals, "left").select(
         "customer_id",
         "full_name",
         F.coalesce(F.col("revenue_sum"), F.lit(0)).cast(REVENUE_SUM).alias("total_spent"),
@@ -346,9 +346,9 @@ def spend_segments(customers: DataFrame, fact: DataFrame, buckets: int = 4) -> D
     )
 
 
-def days_to_first_order(customers: DataFrame, fact: DataFrame) -> DataFrame:
+def days_to_first_order(customers: DataFrame, totals: DataFrame) -> DataFrame:
     """Days from signup to the earliest fact row, for customers with fact rows."""
-    joined = _with_customers(customers.select("customer_id", "full_name", "signup_date"), fact, "inner")
+    joined = _with_customers(customers.select("customer_id", "full_name", "signup_date"), totals, "inner")
     out = joined.select(
         "customer_id",
         "full_name",
@@ -359,10 +359,10 @@ def days_to_first_order(customers: DataFrame, fact: DataFrame) -> DataFrame:
     return out.orderBy(F.col("days_to_first_order").desc_nulls_first(), F.col("customer_id").asc_nulls_last())
 
 
-def customer_360(customers: DataFrame, fact: DataFrame, buckets: int = 4) -> DataFrame:
+def customer_360(customers: DataFrame, totals: DataFrame, buckets: int = 4) -> DataFrame:
     """One profile row per customer: orders, spend, first order, days to
     first order, spend group and repeat flag."""
-    joined = _with_customers(customers.select("customer_id", "full_name", "city", "signup_date"), fact, "left")
+    joined = _with_customers(customers.select("customer_id", "full_name", "city", "signup_date"), totals, "left")
     base = joined.select(
         "customer_id",
         "full_name",

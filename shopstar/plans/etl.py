@@ -10,6 +10,8 @@
   refused when their key is NULL or repeated;
 * ``warehouse.fact_orders`` - the fact with its missing-payment flag, written
   in one write;
+* ``warehouse.customer_totals``, ``warehouse.product_totals`` - the fact added
+  up once for all reports per customer or product;
 * ``reports.<name>`` - the business reports, read from the stored warehouse.
 
 Each step reads the stored output of the step before it, so a lost executor
@@ -28,7 +30,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.operators import cleaning, quality, warehouse
+from shopstar.operators import analytics, cleaning, quality, warehouse
 from shopstar.plans import reports
 from shopstar.plans.reports import Warehouse
 from shopstar.sources.store import STAGING, WAREHOUSE, TableStore
@@ -88,18 +90,29 @@ class UnstoredWarehouse:
     def fact(self) -> DataFrame:
         return warehouse.fact_orders(self.clean.orders, self.clean.payments, self.clean.products)
 
+    @cached_property
+    def customer_totals(self) -> DataFrame:
+        return analytics.customer_rollup(self.fact)
+
+    @cached_property
+    def product_totals(self) -> DataFrame:
+        return analytics.product_rollup(self.fact)
+
 
 def warehouse_from_sources(src: Sources) -> UnstoredWarehouse:
     return UnstoredWarehouse(clean_all(src))
 
 
 def store_warehouse(store: TableStore, clean: CleanTables) -> Warehouse:
-    """Both dimensions and the fact as stored tables."""
+    """Both dimensions, the fact and its totals as stored tables."""
     built = UnstoredWarehouse(clean)
+    fact = store.write(built.fact, WAREHOUSE, "fact_orders")
     return Warehouse(
         customers=store.write(built.customers, WAREHOUSE, "dim_customers"),
         products=store.write(built.products, WAREHOUSE, "dim_products"),
-        fact=store.write(built.fact, WAREHOUSE, "fact_orders"),
+        fact=fact,
+        customer_totals=store.write(analytics.customer_rollup(fact), WAREHOUSE, "customer_totals"),
+        product_totals=store.write(analytics.product_rollup(fact), WAREHOUSE, "product_totals"),
     )
 
 

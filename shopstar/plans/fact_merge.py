@@ -1,215 +1,56 @@
 """Keep the order fact up to date by merging batches of new orders and
 payments into it, instead of rebuilding it from all sources.
 
-Each batch is merged by order_id. Every order the batch names, by a new order
-row or by a new payment, has its fact rows replaced by rows built from the
-order and all its clean payments received so far. A payment whose order has
-not arrived yet waits in the stored payment state and joins its order in the
-batch that brings the order. After any sequence of batches the stored fact is
-exactly ``fact_orders`` over everything received, however the input was cut.
-
-Storage. The state is three tables - the clean orders and clean payments
-received so far, and the fact - each with one folder per block of
-``block_size`` consecutive order ids; rows without an id have a block of their
-own. New orders get new ids and so new blocks, and payments mostly belong to
-recent orders: a batch rewrites the few blocks that it names, whose size does
-not grow with history, into a version of its own::
-
-    <root>/{orders,payments,fact}/version=<batch>-<attempt>/block=<block>/
-    <root>/commits/batch=<batch>/          one single-file manifest
-
-The manifest lists, for every table and block, the version holding it. It is
-written last, as one file, so the job commit that moves it into place is the
-batch's commit: a batch that stops before it leaves only an unreferenced
-version, and readers and the next run see the state of the batch
-before. On start the highest committed batch is read back; ``apply`` skips a
-batch number already committed, so rerunning the whole sequence resumes at
-the first batch not applied. The same holds when a stream's ``foreachBatch``
-calls ``apply`` with its batch id (batch ids start at 0 and a replayed batch
-keeps its id), for example on a landing stream whose micro-batch carries both
-the orders and the payments.
-
-Each step writes a table and the next reads it back, so a lost executor
-recomputes from stored files and no lineage grows from batch to batch.
-Whole blocks are rewritten, which is the cost of plain Parquet. Smaller blocks
-make small batches cheaper, but payments that name orders which never existed
-open blocks of their own: with ids strewn over a wide range, many small blocks
-cost more than they save.
+Each batch is merged by order_id. Every order the batch names, by an order row
+or by a payment, has its fact rows replaced by rows built from the order and
+all its clean payments received so far. A payment whose order has not arrived
+yet waits and joins its order in the batch that brings it. After any sequence
+of batches the fact is exactly ``fact_orders`` over everything received,
+however the input was cut.
+
+The tables are those of :mod:`shopstar.plans.feed_warehouse`: plain Parquet
+with a partition per batch, read only once the whole batch is written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from shopstar import schemas
-from shopstar.operators import cleaning, warehouse
-from shopstar.session import new_run_id
-
-TABLES = ("orders", "payments", "fact")
-MANIFEST_SCHEMA = "table string, block long, version string"
-#: Block of the rows without an order id.
-NO_ID = -1
-
-#: Version per table and block.
-Manifest = dict[tuple[str, int], str]
 
+from pyspark.sql import DataFrame, SparkSession
 
-def block_of(order_id: Column, block_size: int) -> Column:
-    """The storage block of an order id: ``block_size`` consecutive ids."""
-    return F.coalesce(F.floor(order_id.cast("long") / F.lit(block_size)), F.lit(NO_ID)).cast("long")
+from shopstar.plans.feed_warehouse import ORDERS_A_RANGE, FeedWarehouse
 
 
-@dataclass
 class FactMerge:
     """The merged fact stored under ``root``, with ``products`` (the fixed
     product dimension) for list prices."""
 
-    spark: SparkSession
-    root: str
-    products: DataFrame
-    block_size: int = 100_000_000
-
-    def __post_init__(self) -> None:
-        self.create()
-
-    # ------------------------------------------------------------- layout
-
-    def _schema(self, table: str) -> T.StructType:
-        if table == "orders":
-            base = schemas.ORDERS.schema
-        elif table == "payments":
-            base = schemas.PAYMENTS.schema
-        else:
-            base = self._fact_schema
-        return T.StructType(list(base.fields)).add("version", "string").add("block", "long")
-
-    @cached_property
-    def _fact_schema(self) -> T.StructType:
-        empty_orders = self.spark.createDataFrame([], schemas.ORDERS.schema)
-        empty_payments = self.spark.createDataFrame([], schemas.PAYMENTS.schema)
-        return warehouse.fact_orders(empty_orders, empty_payments, self.products).schema
-
-    def _commits(self) -> str:
-        return f"{self.root.rstrip('/')}/commits"
-
-    def _table_path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
-
-    def _with_block(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("block", block_of(F.col("order_id"), self.block_size))
-
-    # ------------------------------------------------------------ commits
-
-    def create(self) -> FactMerge:
-        """Start an empty merged fact unless ``root`` already holds one (done
-        on construction; safe to repeat)."""
-        empty = self.spark.createDataFrame([], MANIFEST_SCHEMA).coalesce(1)
-        empty.write.mode("ignore").parquet(f"{self._commits()}/batch=-1")
-        return self
-
-    def _manifests(self) -> DataFrame:
-        return self.spark.read.schema(f"{MANIFEST_SCHEMA}, batch int").parquet(self._commits())
+    def __init__(self, spark: SparkSession, root: str, products: DataFrame, orders_a_range: int = ORDERS_A_RANGE) -> None:
+        self.tables = FeedWarehouse(spark, root, orders_a_range)
+        self.products = products
 
     def last_applied(self) -> int:
-        """The highest committed batch number, -1 before the first."""
-        return self._manifests().agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
-
-    def _manifest(self, batch: int) -> Manifest:
-        """Where every block is after ``batch``."""
-        rows = self._manifests().filter(F.col("batch") == batch).select("table", "block", "version").collect()
-        return {(r["table"], r["block"]): r["version"] for r in rows}
-
-    # -------------------------------------------------------------- reads
-
-    def _read(self, table: str, manifest: Manifest, only: set[int] | None = None) -> DataFrame:
-        """The manifest's blocks of ``table``, or ``only`` those, in one scan of just their folders."""
-        base, schema = self._table_path(table), self._schema(table)
-        paths = [
-            f"{base}/version={version}/block={block}"
-            for (name, block), version in sorted(manifest.items())
-            if name == table and (only is None or block in only)
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema).drop("version")
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).drop("version")
+        """The number of the last whole batch, -1 before the first."""
+        return len(self.tables.runs()) - 1
 
     def fact(self) -> DataFrame:
-        """The merged fact after the last committed batch."""
-        stored = self._read("fact", self._manifest(self.last_applied()))
-        return stored.select(*warehouse.FACT_COLUMNS)
-
-    # -------------------------------------------------------------- merge
+        """The merged fact after the last whole batch."""
+        return self.tables.fact()
 
     def apply(self, batch: int, orders: DataFrame, payments: DataFrame) -> bool:
         """Merge one batch of source-shaped orders and payments. Returns False
-        when ``batch`` was already committed; batches must come in order."""
+        when ``batch`` was already merged; batches must come in order."""
         last = self.last_applied()
         if batch <= last:
             return False
         if batch != last + 1:
             raise ValueError(f"batch {batch} follows {last}; batches are merged in order")
-        version = f"{batch:08d}-{new_run_id()}"
-
-        # The batch's clean rows, stored once so the steps below read files.
-        new_orders = self._stage(cleaning.clean_orders(orders), version, "orders")
-        new_payments = self._stage(cleaning.clean_payments(payments), version, "payments")
-
-        touched_rows = new_orders.select("block").union(new_payments.select("block")).distinct().collect()
-        touched = {r["block"] for r in touched_rows}
-        before = self._manifest(last)
-
-        written = self._write(self._read("orders", before, touched).unionByName(new_orders), version, "orders")
-        written |= self._write(self._read("payments", before, touched).unionByName(new_payments), version, "payments")
-        orders_state, payments_state = self._read("orders", written), self._read("payments", written)
-
-        # Orders named by the batch; NULL ids match each other (null-safe).
-        named = new_orders.select("order_id").union(new_payments.select("order_id")).distinct()
-        named_key = named.withColumnRenamed("order_id", "named_id")
-
-        def of_named(df: DataFrame, how: str) -> DataFrame:
-            return df.join(named_key, df["order_id"].eqNullSafe(named_key["named_id"]), how).select(df.columns)
-
-        rebuilt = warehouse.fact_orders(
-            of_named(orders_state, "left_semi").drop("block"),
-            of_named(payments_state, "left_semi").drop("block"),
-            self.products,
-        )
-        kept = of_named(self._read("fact", before, touched), "left_anti")
-        written |= self._write(kept.unionByName(self._with_block(rebuilt)), version, "fact")
-
-        # The commit: one manifest file naming this version for the blocks written.
-        # It appears whole or not at all; a stopped attempt leaves an empty folder to append to.
-        rows = [(table, block, v) for (table, block), v in sorted((before | written).items())]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self._commits()}/batch={batch}"
-        )
+        self.tables.merge(orders, payments, self.products if batch == 0 else None)
         return True
 
-    def _stage(self, clean: DataFrame, version: str, table: str) -> DataFrame:
-        path = f"{self.root.rstrip('/')}/arrived/{version}/{table}"
-        self._with_block(clean).write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _write(self, df: DataFrame, version: str, table: str) -> Manifest:
-        """Stores ``df`` as ``version`` of its blocks and returns their entries for the manifest."""
-        # Rows of a block are shuffled together so each folder gets few
-        # files; the rebalance lets adaptive execution split a block that
-        # one hot order id makes oversized.
-        path = f"{self._table_path(table)}/version={version}"
-        df.hint("rebalance", "block").write.mode("errorifexists").partitionBy("block").parquet(path)
-        blocks = self.spark.read.schema(self._schema(table)).parquet(path).select("block").distinct().collect()
-        return {(table, r["block"]): version for r in blocks}
-
     def run(self, batches: Iterable[tuple[DataFrame, DataFrame]]) -> DataFrame:
         """Merge ``(orders, payments)`` batches numbered from 0, skipping the
-        ones already committed, and return the merged fact."""
-        self.create()
+        ones already merged, and return the merged fact."""
         for number, (orders, payments) in enumerate(batches):
             self.apply(number, orders, payments)
         return self.fact()

@@ -149,16 +149,39 @@ class FeedWarehouse:
             written = dict(zip(tables, pool.map(lambda name: self._write(tables[name], name, run), tables), strict=True))
         new_rows = {s.name: written[s.source] for s in schemas.TABLES}
         self._update_fact(run, runs, new_rows, last_order)
+        self._finish(run, runs)
+        return True
+
+    def merge(self, orders: DataFrame, payments: DataFrame, products: DataFrame | None = None) -> None:
+        """One run over typed rows with keys of their own instead of CSV lines.
+
+        An order id that came before adds its rows to the earlier ones.
+        """
+        runs, run = self.runs(), new_run_id()
+        orders = cut_lineage(orders, "arrived_orders")
+        ranges = self._read(schemas.ORDERS.source, runs).agg(F.max("range")).first()[0]
+        known = -1 if ranges is None else (ranges + 1) * self.orders_a_range - 1
+        last_order = max(known, orders.agg(F.max("order_id")).first()[0] or 0)
+        placed = self._range(F.col("order_id"), last_order)
+        new = {
+            "orders": self._write(orders.withColumn("range", placed), schemas.ORDERS.source, run),
+            "payments": self._write(payments.withColumn("range", placed), schemas.PAYMENTS.source, run),
+        }
+        if products is not None:
+            new["products"] = self._write(products, schemas.PRODUCTS.source, run)
+        self._update_fact(run, runs, new, last_order)
+        self._finish(run, runs)
+
+    def _finish(self, run: str, runs: dict[str, int]) -> None:
         done = self.spark.createDataFrame([(len(runs) + 1, run)], RUNS).coalesce(1)
         done.write.mode("append").parquet(self._path("runs"))
-        return True
 
     def _update_fact(self, run: str, runs: dict[str, int], new: dict[str, DataFrame], last_order: int) -> None:
         """Writes all fact rows of the orders that ``run`` touches."""
         orders, payments, products = (self._read(s.source, runs | {run: 0}) for s in (schemas.ORDERS, schemas.PAYMENTS, schemas.PRODUCTS))
         paid = new["payments"].where(F.col("range") != WAITING).select("order_id")
         touched = new["orders"].select("order_id").union(paid)
-        if runs:
+        if runs and "products" in new:
             # Orders can name a product before it is listed.
             of_new = self._read(schemas.ORDERS.source, runs).join(new["products"].select("product_id"), "product_id", "left_semi")
             touched = touched.union(of_new.select("order_id"))
@@ -168,10 +191,12 @@ class FeedWarehouse:
         def named(df: DataFrame, among: list[int]) -> DataFrame:
             return df.where(F.col("range").isin(among)).join(touched, "order_id", "left_semi")
 
+        # No payment can name an order without an id, so it is complete when it arrives.
+        nameless = new["orders"].where("order_id is null")
         fact = warehouse.fact_orders(
-            cleaning.clean_orders(named(orders, ranges)),
+            cleaning.clean_orders(named(orders, ranges).unionByName(nameless)),
             cleaning.clean_payments(named(payments, [*ranges, WAITING])),
             cleaning.clean_products(products),
         )
         self._write(fact, "fact_orders", run)
-        self._write(touched.join(new["orders"].select("order_id"), "order_id", "left_anti"), "replaced", run)
+        self._write(named(self._read(schemas.ORDERS.source, runs), ranges).select("order_id").distinct(), "replaced", run)

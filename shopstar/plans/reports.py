@@ -22,29 +22,32 @@ WRITERS = 4
 
 @dataclass
 class Warehouse:
-    """The star schema: two dimensions and the fact."""
+    """The star schema, two dimensions and the fact, with the fact's totals
+    per customer and per product that most reports start from."""
 
     customers: DataFrame
     products: DataFrame
     fact: DataFrame
+    customer_totals: DataFrame
+    product_totals: DataFrame
 
 
 OVER_WAREHOUSE = {
-    "category_revenue": lambda w: analytics.category_revenue(w.fact, w.products),
-    "top_customers": lambda w: analytics.top_customers(w.fact, w.customers),
+    "category_revenue": lambda w: analytics.category_revenue(w.product_totals, w.products),
+    "top_customers": lambda w: analytics.top_customers(w.customer_totals, w.customers),
     "monthly_trend": lambda w: analytics.monthly_trend(w.fact),
-    "return_rates": lambda w: analytics.return_rates(w.fact, w.products),
-    "signup_cohorts": lambda w: analytics.signup_cohorts(w.customers, w.fact),
+    "return_rates": lambda w: analytics.return_rates(w.product_totals, w.products),
+    "signup_cohorts": lambda w: analytics.signup_cohorts(w.customers, w.customer_totals),
     "payment_methods": lambda w: analytics.payment_methods(w.fact),
     "order_value_stats": lambda w: analytics.order_value_stats(w.fact),
-    "best_sellers": lambda w: analytics.best_sellers(w.fact, w.products),
-    "customer_spending": lambda w: analytics.customer_spending(w.customers, w.fact),
+    "best_sellers": lambda w: analytics.best_sellers(w.product_totals, w.products),
+    "customer_spending": lambda w: analytics.customer_spending(w.customers, w.customer_totals),
     "unpaid_completed_orders": lambda w: analytics.unpaid_completed_orders(w.fact),
-    "repeat_purchase_rate": lambda w: analytics.repeat_purchase_rate(w.fact),
-    "city_distribution": lambda w: analytics.city_distribution(w.customers, w.fact),
-    "spend_segments": lambda w: analytics.spend_segments(w.customers, w.fact),
-    "days_to_first_order": lambda w: analytics.days_to_first_order(w.customers, w.fact),
-    "status_share": lambda w: analytics.status_share(w.fact, w.products),
+    "repeat_purchase_rate": lambda w: analytics.repeat_purchase_rate(w.customer_totals),
+    "city_distribution": lambda w: analytics.city_distribution(w.customers, w.customer_totals),
+    "spend_segments": lambda w: analytics.spend_segments(w.customers, w.customer_totals),
+    "days_to_first_order": lambda w: analytics.days_to_first_order(w.customers, w.customer_totals),
+    "status_share": lambda w: analytics.status_share(w.product_totals, w.products),
 }
 OVER_SOURCES = {
     "order_gaps": lambda s: analytics.order_gaps(s.orders),

@@ -39,7 +39,7 @@ def expected_fact(src):
 def test_merged_fact_equals_full_build(spark, folder, order_cuts, payment_cuts):
     src = read_sources(spark, data_dir(folder))
     products = cleaning.clean_products(src.products)
-    merge = FactMerge(spark, tempfile.mkdtemp(prefix="merge-"), products, block_size=20_000_000)
+    merge = FactMerge(spark, tempfile.mkdtemp(prefix="merge-"), products, orders_a_range=1000)
     fact = merge.run(zip(cut(src.orders, order_cuts), cut(src.payments, payment_cuts)))
     assert fact.columns == warehouse.FACT_COLUMNS
     assert fact.schema == expected_fact(src).schema
@@ -52,7 +52,7 @@ def test_restart_resumes_and_failed_batch_is_invisible(spark):
     root = tempfile.mkdtemp(prefix="merge-")
     orders, payments = cut(src.orders, [0.3, 0.6]), cut(src.payments, [0.3, 0.6])
 
-    first = FactMerge(spark, root, products, block_size=50_000_000).create()
+    first = FactMerge(spark, root, products, orders_a_range=1000)
     assert first.apply(0, orders[0], payments[0])
     after_one = rows_of(first.fact())
 
@@ -64,7 +64,7 @@ def test_restart_resumes_and_failed_batch_is_invisible(spark):
     assert rows_of(first.fact()) == after_one
 
     # A new process on the same folder resumes at batch 1; batch 0 is skipped.
-    second = FactMerge(spark, root, products, block_size=50_000_000)
+    second = FactMerge(spark, root, products, orders_a_range=1000)
     assert not second.apply(0, orders[0], payments[0])
     with pytest.raises(ValueError):
         second.apply(2, orders[2], payments[2])
@@ -73,16 +73,18 @@ def test_restart_resumes_and_failed_batch_is_invisible(spark):
     assert_same_rows(rows_of(fact), rows_of(expected_fact(src)), "merged fact after restart")
 
 
-def test_a_batch_rewrites_only_its_own_blocks(spark, tmp_path):
+def test_a_batch_writes_only_the_orders_it_names(spark, tmp_path):
     orders = spark.range(400).selectExpr("id order_id", "id customer_id", "1L product_id", "2 quantity", "current_date() order_date", "'completed' status")
     payments = orders.selectExpr("order_id payment_id", "order_id", "order_date payment_date", "cast(1 as decimal(10,2)) amount", "'card' method")
-    products = spark.createDataFrame([(1,)], "product_id long").selectExpr("product_id", "cast(3 as decimal(10,2)) price")
-    merge = FactMerge(spark, str(tmp_path), products, block_size=100)
+    products = spark.createDataFrame([(1, "Tea", "Food")], "product_id long, title string, category string").selectExpr("*", "cast(3 as decimal(10,2)) price")
+    merge = FactMerge(spark, str(tmp_path), products, orders_a_range=100)
     merge.apply(0, orders.where("order_id < 300"), payments.where("order_id < 250 or order_id = 399"))
     # New orders, and a late payment for an earlier one.
     merge.apply(1, orders.where("order_id >= 300"), payments.where("order_id between 299 and 398"))
-    written = {path.parts[-2:] for path in tmp_path.glob("fact/version=*/block=*")}
-    blocks = {batch: {b for v, b in written if v.startswith(f"version={batch:08d}")} for batch in (0, 1)}
-    assert blocks == {0: {"block=0", "block=1", "block=2"}, 1: {"block=2", "block=3"}}
+    # An order whose id came before.
+    merge.apply(2, orders.where("order_id = 5"), payments.limit(0))
+    sizes = sorted(r["count"] for r in spark.read.parquet(f"{tmp_path}/fact_orders").groupBy("run").count().collect())
+    assert sizes == [2, 101, 300]
     paid = payments.where("order_id < 250 or order_id >= 299")
-    assert_same_rows(rows_of(merge.fact()), rows_of(warehouse.fact_orders(orders, paid, products)), "merged fact in blocks")
+    everything = orders.union(orders.where("order_id = 5"))
+    assert_same_rows(rows_of(merge.fact()), rows_of(warehouse.fact_orders(everything, paid, products)), "merged fact by batches")

@@ -47,7 +47,7 @@ def test_all_ties_share_a_rank(spark):
     customers = spark.range(60).selectExpr("id customer_id", "'x' full_name")
     fact = customers.selectExpr("customer_id", "if(customer_id < 40, null, cast(customer_id div 10 as decimal(21,2))) revenue")
     fact = fact.withColumn("order_date", F.current_date())
-    ranks = Counter(r["customer_rank"] for r in analytics.top_customers(fact, customers, 41).collect())
+    ranks = Counter(r["customer_rank"] for r in analytics.top_customers(analytics.customer_rollup(fact), customers, 41).collect())
     assert ranks == {1: 40, 41: 10}
 
 
