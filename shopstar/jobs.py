@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar import schemas
-from shopstar.operators import analytics, cleaning, duplicates, feeds, forecasting, quality, recommendations, sketches, warehouse
+from shopstar.operators import analytics, cleaning, duplicates, feeds, forecasting, quality, quantiles, recommendations, sketches, warehouse
 from shopstar.plans import constrained_load as constrained
 from shopstar.plans import etl, load, reports
 from shopstar.session import new_run_id, work_root
@@ -307,6 +307,16 @@ def status_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     return analytics.status_revenue_by_month(clean.orders, clean.payments, clean.products)
 
 
+def order_value_quantiles(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Median and 99th percentile of order values per category, between two months if given.
+
+    The monthly sketches are stored as ``warehouse.order_value_sketches``, for reports over other months.
+    """
+    w = _wh(spark, root)
+    sketches = _store(spark).write(quantiles.order_value_sketches(w.clean.orders, w.products), WAREHOUSE, "order_value_sketches")
+    return quantiles.order_value_quantiles(sketches, first, last)
+
+
 def late_payments(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     return analytics.late_payments(_wh(spark, root).fact, days)
 
