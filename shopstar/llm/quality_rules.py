@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 #: Space and the control characters tab to carriage return.
 BREAKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-#: Low bits of a window key that hold the window's position in its text.
-POSITION_BITS = 26
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -52,27 +50,24 @@ def _repeated_words(words: Column) -> Column:
     Keys of window hash and position are sorted, so equal windows are
     neighbours; neighbours count as equal only if their words are.
     """
-    at = F.lit(2**POSITION_BITS - 1).cast("long")
-
     def keyed(codes: Column) -> Column:
         def key(code: Column, i: Column) -> Column:
             window = code.bitwiseXOR(F.shiftleft(F.get(codes, i + 1), 1)).bitwiseXOR(F.shiftleft(F.get(codes, i + 2), 2))
-            return F.coalesce(window, F.lit(0).cast("long")).bitwiseAND(F.bitwise_not(at)).bitwiseOR(i.cast("long"))
+            return F.struct(F.coalesce(window, F.lit(0).cast("long")).alias("hash"), i.alias("at"))
 
         return F.sort_array(F.slice(F.transform(codes, key), 1, F.greatest(F.size(codes) - 2, F.lit(0))))
 
     def words_at(key: Column) -> Column:
-        return F.slice(words, key.bitwiseAND(at).cast("int") + 1, 3)
+        return F.slice(words, key["at"] + 1, 3)
 
     def starts(keys: Column) -> Column:
         def like_next(key: Column, i: Column) -> Column:
             after = F.get(keys, i + 1)
-            near = key.bitwiseXOR(after) <= at
-            return near & (words_at(key) == words_at(after))
+            return (key["hash"] == after["hash"]) & (words_at(key) == words_at(after))
 
         pairs = F.transform(
             F.filter(F.transform(keys, lambda k, i: F.when(like_next(k, i), i)), lambda i: i.isNotNull()),
-            lambda i: F.array(F.get(keys, i).bitwiseAND(at), F.get(keys, i + 1).bitwiseAND(at)),
+            lambda i: F.array(F.get(keys, i)["at"], F.get(keys, i + 1)["at"]),
         )
         return F.sort_array(F.array_distinct(F.flatten(pairs)))
 
