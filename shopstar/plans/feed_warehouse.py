@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstar import schemas
-from shopstar.operators import cleaning, feeds, warehouse
+from shopstar.operators import cleaning, feeds, ordering, warehouse
 from shopstar.session import new_run_id
 from shopstar.sources.store import cut_lineage
 
@@ -193,9 +193,11 @@ class FeedWarehouse:
 
         # No payment can name an order without an id, so it is complete when it arrives.
         nameless = new["orders"].where("order_id is null")
+        # More orders give more tasks, so that each joins about as many rows in runs of any size.
+        tasks = ordering.range_count(touched.count())
         fact = warehouse.fact_orders(
-            cleaning.clean_orders(named(orders, ranges).unionByName(nameless)),
-            cleaning.clean_payments(named(payments, [*ranges, WAITING])),
+            cleaning.clean_orders(named(orders, ranges).unionByName(nameless)).repartition(tasks, "order_id"),
+            cleaning.clean_payments(named(payments, [*ranges, WAITING])).repartition(tasks, "order_id"),
             cleaning.clean_products(products),
         )
         self._write(fact, "fact_orders", run)
