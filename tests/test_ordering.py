@@ -77,6 +77,14 @@ def test_neighbour_within_groups(df, rows, direction):
     assert actual == want
 
 
+def test_rows_find_their_neighbour_where_they_were_sorted(df):
+    got = ordering.with_neighbour(df, [ordering.asc("id")], ["a"], "nb", num_ranges=7)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    # One window over one row per range, none over the rows.
+    assert plan.count("Window [") == 1
+    assert "SortMergeJoin" not in plan
+
+
 def test_more_rows_give_more_ranges(spark, monkeypatch):
     assert [ordering.range_count(n) for n in (0, 1, ordering.ROWS_PER_RANGE + 1)] == [1, 1, 2]
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 100)
