@@ -7,7 +7,7 @@ import io
 import pytest
 
 from shopstar import jobs
-from shopstar.operators import sql
+from shopstar.operators import sql, warehouse
 
 from comparing import data_dir
 
@@ -46,3 +46,21 @@ def test_a_report_on_the_fact_alone_reads_no_customers(spark):
     before = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
     jobs.monthly_trend(spark, data_dir("sf0.001"))  # no key is checked either
     assert spark.sparkContext.statusTracker().getJobIdsForGroup(None) == before
+
+
+def test_the_fact_shuffles_its_orders_once(spark, tmp_path):
+    orders = spark.range(50).selectExpr("nullif(id, 7) order_id", "id customer_id", "1L product_id", "2 quantity", "current_date() order_date", "'completed' status")
+    orders.write.parquet(f"{tmp_path}/orders")
+    payments = spark.range(0, 50, 2).selectExpr("id order_id", "current_date() payment_date", "cast(1 as decimal(10,2)) amount", "'card' method")
+    products = spark.sql("select 1L product_id, cast(3 as decimal(10,2)) price")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        fact = warehouse.fact_orders(spark.read.parquet(f"{tmp_path}/orders"), payments, products)
+        rows = fact.collect()
+        plan = fact._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(rows) == 50 and sum(r["amount"] is None for r in rows) == 25
+    assert "ReusedExchange" in plan
